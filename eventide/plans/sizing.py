@@ -1,0 +1,22 @@
+"""Size checks before broadcasting a join side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold by default; a few MB of narrow key rows.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast only when it has at most ``max_rows`` rows.
+
+    The side is cached and counted first, so the decision rests on its real
+    size rather than an estimate; beyond the limit it is returned unmarked
+    and the join shuffles instead.
+    """
+    limit = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
+    cached = df.cache()
+    rows = cached.limit(limit + 1).count()
+    return F.broadcast(cached) if rows <= limit else cached
