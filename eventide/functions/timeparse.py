@@ -2,12 +2,15 @@
 
 Accepted forms: ``yyyy-MM-dd``, then ``T`` or one space, then ``HH:mm:ss`` (a
 valid calendar date and time of day), an optional fraction of 1 to 6 digits,
-and an optional zone ``Z`` or ``+HH:MM`` / ``-HH:MM``. Text without a zone is
-UTC; zoned text is converted to UTC. Anything else parses to null, so callers
-can tell "absent" (null in, null out) from "bad" (text in, null out).
+and an optional zone ``Z`` or ``+HH:MM`` / ``-HH:MM`` (within the ±18:00 range
+of real zone offsets). Text without a zone is UTC; zoned text is converted
+to UTC. Anything else parses to null, so callers can tell "absent" (null in,
+null out) from "bad" (text in, null out).
 
-The result does not depend on the session time zone: the local fields are
-assembled in UTC and the offset is subtracted in microseconds.
+The strict pattern is checked first; text that passes is handed to Spark's
+own string-to-timestamp cast with an explicit zone (``Z`` added when there
+is none), which validates the calendar date and does not depend on the
+session time zone.
 """
 
 from __future__ import annotations
@@ -17,35 +20,17 @@ from pyspark.sql import functions as F
 
 # Whole-text match; \z (not $) so that a trailing line break is rejected.
 TIME_TEXT_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    r"(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+    r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+    r"(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?\z"
 )
-_FRACTION = r"^\.(\d{1,6})"
-_OFFSET = r"([+-])(\d{2}):(\d{2})\z"
+
+
+def _has_zone(text: Column) -> Column:
+    # Only called on text that matched the pattern, whose zone, if any, ends it.
+    return (F.substring(text, -1, 1) == F.lit("Z")) | F.substring(text, -6, 1).isin("+", "-")
 
 
 def parse_event_time(text: Column) -> Column:
     """Timestamp of an accepted time text, else null."""
-    rest = F.substring(text, 20, 20)
-    fraction = F.regexp_extract(rest, _FRACTION, 1)
-    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), F.rpad(fraction, 6, "0")).try_cast("decimal(8,6)")
-    local = F.try_make_timestamp(
-        F.substring(text, 1, 4).try_cast("int"),
-        F.substring(text, 6, 2).try_cast("int"),
-        F.substring(text, 9, 2).try_cast("int"),
-        F.substring(text, 12, 2).try_cast("int"),
-        F.substring(text, 15, 2).try_cast("int"),
-        seconds,
-        F.lit("UTC"),
-    )
-    sign = F.when(F.regexp_extract(rest, _OFFSET, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.coalesce(
-        sign
-        * (
-            F.regexp_extract(rest, _OFFSET, 2).try_cast("int") * 60
-            + F.regexp_extract(rest, _OFFSET, 3).try_cast("int")
-        ),
-        F.lit(0),
-    )
-    instant = F.timestamp_micros(F.unix_micros(local) - offset_minutes.cast("long") * F.lit(60_000_000))
-    return F.when(text.rlike(TIME_TEXT_PATTERN), instant)
+    zoned = F.when(_has_zone(text), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(TIME_TEXT_PATTERN), zoned.try_cast("timestamp"))

@@ -27,6 +27,7 @@ from eventide import settings
 from eventide.functions.text import payload_text
 from eventide.functions.timeparse import parse_event_time
 from eventide.operators.records import distinct_records
+from eventide.plans.sizing import spread_over_cores
 from eventide.schemas import DETAIL_COLUMNS, RECORD_KEY, TIME_COLUMNS
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -90,7 +91,7 @@ def decode_records(
     """
     fields = _with_time_fields(DETAIL_COLUMNS if fields is None else fields)
     carry = list(carry or RECORD_KEY)
-    parsed = records.select(
+    parsed = spread_over_cores(records, RECORD_KEY).select(
         *carry,
         payload_text(F.col("value")).alias("_payload"),
     ).select(

@@ -12,12 +12,16 @@ from eventide.schemas import RECORD_KEY
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): a record delivered twice counts once.
 
-    Copies are whole-row equal, so any representative is the record. The
-    shuffle is hashed on the offset too, so a hot partition spreads evenly.
-    Callers that aggregate should project the narrow columns they need
-    before calling this, so the shuffle carries only those.
+    Rows sharing a position are whole copies of one record, and everything
+    derived from a record is a function of it, so removing equal rows is
+    removing copies. Grouping on all columns lets Spark use a hash
+    aggregate (no sort), and when the rows are already hash-partitioned by
+    the record key no further shuffle is needed. Otherwise the shuffle is
+    hashed on the offset too, so a hot partition spreads evenly. Callers
+    that aggregate should project the narrow columns they need before
+    calling this, so the shuffle carries only those.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def record_payload(records: DataFrame) -> DataFrame:

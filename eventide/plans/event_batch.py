@@ -40,8 +40,11 @@ DETAIL_TABLE_SCHEMA = StructType(DETAIL_SCHEMA.fields + [StructField("event_date
 class EventTables:
     """The four outputs of the event job under one folder.
 
-    The detail table is partitioned by the event's UTC date so readers can
-    prune by day; the quarantine keeps each rejected record with its reason.
+    The detail table is partitioned by batch only: a micro-batch of late
+    events would otherwise scatter small files over many day folders. Rows
+    are sorted by their UTC event date within each file, so Parquet
+    statistics still let a reader skip what is outside the days it asks
+    for. The quarantine keeps each rejected record with its reason.
     """
 
     detail: BatchTable
@@ -52,7 +55,7 @@ class EventTables:
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "EventTables":
         return cls(
-            detail=BatchTable(spark, f"{root}/event_detail", DETAIL_TABLE_SCHEMA, partition_by=["event_date"]),
+            detail=BatchTable(spark, f"{root}/event_detail", DETAIL_TABLE_SCHEMA),
             quarantine=BatchTable(spark, f"{root}/event_quarantine", REJECTED_RECORD_SCHEMA),
             event_counts=CounterTable(spark, f"{root}/event_count_day", EVENT_COUNT_SCHEMA, EVENT_COUNT_KEYS),
             login_signup=CounterTable(spark, f"{root}/login_signup_day", LOGIN_SIGNUP_SCHEMA, LOGIN_SIGNUP_KEYS),
@@ -69,7 +72,7 @@ class EventTables:
     def append_details(self, events: DataFrame, batch: str) -> None:
         """Append decoded events (the 39 columns) to the detail table as batch ``batch``."""
         dated = events.select(*DETAIL_COLUMNS).withColumn("event_date", utc_date(F.col("event_time")))
-        self.detail.append(dated, batch)
+        self.detail.append(dated.sortWithinPartitions("event_date"), batch)
 
     def details(self) -> DataFrame:
         """The detail table with its 39 event columns."""
@@ -78,7 +81,7 @@ class EventTables:
 
 def process_event_batch(records: DataFrame, tables: EventTables, batch: str) -> None:
     """Decode ``records`` once and apply them to all four outputs as batch ``batch``."""
-    decoded = decode_records(distinct_records(records), with_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = distinct_records(decode_records(records, with_payload=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = decoded.where(F.col("reason").isNotNull())
         tables.quarantine.append(rejected.select(*RECORD_KEY, "payload", "reason"), batch)

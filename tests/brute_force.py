@@ -40,7 +40,7 @@ def parse_time(text):
     if zone and zone != "Z":
         sign = -1 if zone[0] == "-" else 1
         hh, mm = int(zone[1:3]), int(zone[4:6])
-        if hh > 23 or mm > 59:
+        if mm > 59 or hh * 60 + mm > 18 * 60:
             return None
         local -= sign * dt.timedelta(hours=hh, minutes=mm)
     return local
