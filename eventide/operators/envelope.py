@@ -151,7 +151,7 @@ def envelope_first_row(records: DataFrame) -> DataFrame:
     their JSON text, JSON null as null and booleans as ``true``/``false``.
     """
     schema = _envelope_schema(MapType(StringType(), StringType()))
-    parsed = distinct_records(records.select(*RECORD_KEY, "value")).select(
+    parsed = distinct_records(spread_over_cores(records.select(*RECORD_KEY, "value"), RECORD_KEY)).select(
         *RECORD_KEY, payload_text(F.col("value")).alias("_payload")
     ).select(*RECORD_KEY, "_payload", F.from_json(F.col("_payload"), schema, JSON_OPTIONS).alias("_env"))
     first = F.get(F.col("_env")["data"], 0)
@@ -174,30 +174,27 @@ def decode_all_elements(records: DataFrame) -> DataFrame:
     appear. Null elements are skipped.
     """
     schema = _envelope_schema(_element_schema(DETAIL_COLUMNS))
-    parsed = distinct_records(records.select(*RECORD_KEY, "value")).select(
+    parsed = distinct_records(spread_over_cores(records.select(*RECORD_KEY, "value"), RECORD_KEY)).select(
         *RECORD_KEY, payload_text(F.col("value")).alias("_payload")
     ).select(*RECORD_KEY, "_payload", F.from_json(F.col("_payload"), schema, JSON_OPTIONS).alias("_env"))
 
-    def decode_element(e: Column) -> Column:
-        times = {c: parse_event_time(e[c]) for c in TIME_COLUMNS}
-        members = [(times[c] if c in times else e[c]).alias(c) for c in DETAIL_COLUMNS]
-        return F.when(e.isNotNull(), F.struct((~_any_bad_time(e, times)).alias("_ok"), *members))
-
     data = F.col("_env")["data"]
     structurally_ok = (
         F.col("_payload").isNotNull()
         & (F.col("_payload") != F.lit(""))
         & F.col("_env").isNotNull()
         & F.col("_env")[CORRUPT_COLUMN].isNull()
-        & F.exists(data, lambda e: e.isNotNull())
     )
-    elements = parsed.select(
-        *RECORD_KEY,
-        F.when(structurally_ok, F.transform(data, decode_element)).alias("_elements"),
-    ).where(F.forall(F.col("_elements"), lambda e: e.isNull() | e["_ok"]))
-    exploded = elements.select(*RECORD_KEY, F.posexplode("_elements").alias("element_index", "_e"))
-    return exploded.where(F.col("_e").isNotNull()).select(
+    # The verdict reads only the time members of each element; the elements
+    # of accepted records are then exploded and decoded column-wise.
+    def element_ok(e: Column) -> Column:
+        return e.isNull() | ~_any_bad_time(e, {c: parse_event_time(e[c]) for c in TIME_COLUMNS})
+
+    accepted = structurally_ok & F.exists(data, lambda e: e.isNotNull()) & F.forall(data, element_ok)
+    elements = parsed.select(*RECORD_KEY, F.posexplode(F.when(accepted, data)).alias("element_index", "_e"))
+    element = F.col("_e")
+    return elements.where(element.isNotNull()).select(
         *RECORD_KEY,
         F.col("element_index").cast("int").alias("element_index"),
-        *[F.col("_e")[c].alias(c) for c in DETAIL_COLUMNS],
+        *[(parse_event_time(element[c]) if c in TIME_COLUMNS else element[c]).alias(c) for c in DETAIL_COLUMNS],
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.text import payload_text
+from eventide.plans.sizing import spread_over_cores
 from eventide.schemas import RECORD_KEY
 
 
@@ -26,6 +27,6 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def record_payload(records: DataFrame) -> DataFrame:
     """Each record's value as UTF-8 text; key and metadata dropped, equal payloads kept."""
-    return distinct_records(records.select(*RECORD_KEY, "value")).select(
+    return distinct_records(spread_over_cores(records.select(*RECORD_KEY, "value"), RECORD_KEY)).select(
         payload_text(F.col("value")).alias("payload")
     )
