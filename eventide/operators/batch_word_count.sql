@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL, used to check the Spark job.
+-- The same result stated in DuckDB SQL, used to check the Spark job.
 -- Values split at every space; empty pieces dropped; tabs stay inside words.
 SELECT word, count(*) AS count FROM (
   SELECT unnest(string_split(decode(value), ' ')) AS word

@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL, used to check the Spark job.
+-- The same result stated in DuckDB SQL, used to check the Spark job.
 WITH stored AS (
   SELECT topic, "partition", coalesce("offset", 0) AS stored FROM offset_ledger
   WHERE groupid = 'rt_counter' AND topic = 'app_events'

@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL over the record archive, used to check the Spark job.
+-- The same result stated in DuckDB SQL over the record archive, used to check the Spark job.
 -- Envelope rules: an empty value or a missing first element gives no event; a payload that is not
 -- a JSON object, a non-array data member or a non-object element is malformed; time members must
 -- be absent, null, or text in the accepted forms (converted to UTC).

@@ -185,7 +185,7 @@ def decode_all_elements(records: DataFrame) -> DataFrame:
         & F.col("_env").isNotNull()
         & F.col("_env")[CORRUPT_COLUMN].isNull()
     )
-    # The verdict reads only the time members of each element; the elements
+    # The acceptance check reads only the time members of each element; the elements
     # of accepted records are then exploded and decoded column-wise.
     def element_ok(e: Column) -> Column:
         return e.isNull() | ~_any_bad_time(e, {c: parse_event_time(e[c]) for c in TIME_COLUMNS})

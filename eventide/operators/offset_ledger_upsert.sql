@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL, used to check the Spark job.
+-- The same result stated in DuckDB SQL, used to check the Spark job.
 -- Each range of the batch replaces (or inserts) the group's row; other rows keep their values.
 WITH ranges AS (
   SELECT topic, "partition", 'offset_keeper' AS groupid, max("offset") + 1 AS "offset"

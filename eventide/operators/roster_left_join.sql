@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL, used to check the Spark job.
+-- The same result stated in DuckDB SQL, used to check the Spark job.
 -- Left join on team, college and region; the month is not a key, duplicates multiply.
 WITH l AS (
   SELECT parts[1] AS year_month, parts[2] AS college, parts[4] AS region, parts[5] AS team

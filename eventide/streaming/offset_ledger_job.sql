@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL, used to check the Spark job.
+-- The same result stated in DuckDB SQL, used to check the Spark job.
 -- After the whole text feed is read from the stored positions, each partition with records at or
 -- after its start holds its largest offset + 1 for the group; other rows keep their values.
 WITH stored AS (

@@ -1,4 +1,4 @@
-"""Each job with a DuckDB reference statement beside its code gives the same rows."""
+"""Each job with a DuckDB statement beside its code gives the same rows."""
 
 from __future__ import annotations
 
