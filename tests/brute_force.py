@@ -112,3 +112,38 @@ def decode_record(value: bytes | None):
         return reason, None
     ok, row = decode_element(data[0])
     return (None, row) if ok else ("bad_timestamp", None)
+
+
+def decode_all(value: bytes | None):
+    """[(element_index, row)] of an accepted envelope, or [] when it is rejected."""
+    payload = payload_of(value)
+    if payload is None or payload == "":
+        return []
+    try:
+        doc = json.loads(payload, parse_constant=_reject_constant)
+    except ValueError:
+        return []
+    if not isinstance(doc, dict):
+        return []
+    data = doc.get("data")
+    if not isinstance(data, list) or any(not (e is None or isinstance(e, dict)) for e in data):
+        return []
+    if not any(isinstance(e, dict) for e in data):
+        return []
+    out = []
+    for i, e in enumerate(data):
+        if e is None:
+            continue
+        ok, row = decode_element(e)
+        if not ok:
+            return []
+        out.append((i, row))
+    return out
+
+
+def first_element_map(value: bytes | None):
+    """The member map of the first element, or None when the record does not qualify."""
+    reason, data = envelope_status(payload_of(value))
+    if reason:
+        return None
+    return {k: member_text(v) for k, v in data[0].items()}
