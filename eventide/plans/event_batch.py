@@ -10,6 +10,7 @@ partial output instead of adding to it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -83,11 +84,18 @@ def process_event_batch(records: DataFrame, tables: EventTables, batch: str) ->
     """Decode ``records`` once and apply them to all four outputs as batch ``batch``."""
     decoded = distinct_records(decode_records(records, with_payload=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # The quarantine write reads every decoded row and so fills the cache;
+        # the other three writes then read only the cache and run side by side.
         rejected = decoded.where(F.col("reason").isNotNull())
         tables.quarantine.append(rejected.select(*RECORD_KEY, "payload", "reason"), batch)
         accepted = decoded.where(F.col("reason").isNull()).select(*DETAIL_COLUMNS)
-        tables.append_details(accepted, batch)
-        tables.event_counts.add(daily_event_counts(accepted), batch)
-        tables.login_signup.add(daily_login_signup(accepted), batch)
+        writes = [
+            lambda: tables.append_details(accepted, batch),
+            lambda: tables.event_counts.add(daily_event_counts(accepted), batch),
+            lambda: tables.login_signup.add(daily_login_signup(accepted), batch),
+        ]
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
     finally:
         decoded.unpersist()
