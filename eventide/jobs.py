@@ -248,11 +248,24 @@ def _resumed_stream(spark: SparkSession, tables_dir: str, run: str, name: str, g
     return offsets.from_start_positions(_record_stream(spark, tables_dir, name, topic), starts)
 
 
-def record_stream_read(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Event records delivered by the stream from the earliest one, each record once."""
+def record_stream_read(
+    spark: SparkSession, tables_dir: str, starting: str = "earliest", work_dir: str | None = None
+) -> DataFrame:
+    """Event records delivered by the stream, each record once.
+
+    ``starting`` is ``earliest`` (every archived record) or ``latest`` (only
+    records after the archive's current end, so none from a closed archive).
+    """
+    if starting not in ("earliest", "latest"):
+        raise ValueError("starting must be 'earliest' or 'latest'")
     run = new_run_dir(spark, "record_stream_read", work_dir)
     table = BatchTable(spark, f"{run}/records", RECORD_SCHEMA).create()
     stream = _record_stream(spark, tables_dir, EVENT_RECORDS, settings.EVENT_TOPIC)
+    if starting == "latest":
+        starts = kept_start_positions(
+            spark, f"{run}/start_positions", lambda: offsets.end_positions(_records(spark, tables_dir), settings.EVENT_TOPIC)
+        )
+        stream = offsets.from_start_positions(stream, starts)
     drain(start_stream(stream, lambda df, b: table.append(distinct_records(df), b), f"{run}/_checkpoint"))
     return table.read().select(*RECORD_COLUMNS)
 
@@ -405,3 +418,16 @@ def dated_text_export(
     run = new_run_dir(spark, "dated_text_export", work_dir)
     path = export_dated_text(read_line_table(spark, table_path(tables_dir, MONTH_END)), run, run_date)
     return spark.read.option("lineSep", "\n").text(path)
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def late_event_summary(spark: SparkSession, tables_dir: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per event day: timed events, late arrivals and the largest delay."""
+    return metrics.late_event_summary(_records(spark, tables_dir), late_after_seconds)
+
+
+def rejected_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected event records per record day and reason."""
+    return envelope.rejected_by_day(_records(spark, tables_dir))

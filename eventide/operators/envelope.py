@@ -198,3 +198,14 @@ def decode_all_elements(records: DataFrame) -> DataFrame:
         F.col("element_index").cast("int").alias("element_index"),
         *[(parse_event_time(element[c]) if c in TIME_COLUMNS else element[c]).alias(c) for c in DETAIL_COLUMNS],
     )
+
+
+def rejected_by_day(records: DataFrame) -> DataFrame:
+    """Rejected records per UTC day of their record time and reason, for quarantine monitoring."""
+    from eventide.functions.dates import utc_date
+
+    decoded = decode_records(records, fields=[], carry=RECORD_KEY + ["timestamp"])
+    rejected = distinct_records(decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "timestamp", "reason"))
+    return rejected.groupBy(utc_date(F.col("timestamp")).alias("record_date"), "reason").agg(
+        F.count(F.lit(1)).alias("records")
+    )

@@ -57,3 +57,23 @@ def record_event_counts(records: DataFrame) -> DataFrame:
 def record_login_signup(records: DataFrame) -> DataFrame:
     """``daily_login_signup`` straight from records, decoding only the members it needs."""
     return daily_login_signup(accepted_events(records, LOGIN_SIGNUP_FIELDS))
+
+
+def late_event_summary(records: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC event day: timed events, those that arrived late, and the largest delay.
+
+    An event is late when its record was produced more than
+    ``late_after_seconds`` after its event time. The counters take late
+    events into their own day; this report shows how far back they reach.
+    """
+    events = accepted_events(records, ["event_time"], carry=["timestamp"])
+    delay = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("event_time"))) / F.lit(1_000_000)
+    return (
+        timed_events(events)
+        .groupBy(utc_date(F.col("event_time")).alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(delay > F.lit(late_after_seconds)).alias("late_events"),
+            F.max(F.floor(delay)).cast("long").alias("max_delay_seconds"),
+        )
+    )

@@ -52,6 +52,16 @@ def partition_bounds(records: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def end_positions(records: DataFrame, topic: str) -> DataFrame:
+    """Start positions after the last archived record of every partition (a ``latest`` start)."""
+    return partition_bounds(records, topic).select(
+        "topic",
+        "partition",
+        (F.col("max_offset") + F.lit(1)).cast("long").alias("start_offset"),
+        F.lit(ORIGIN_LATEST).alias("origin"),
+    )
+
+
 def start_positions(records: DataFrame, ledger: DataFrame, group: str, topic: str) -> DataFrame:
     """Inclusive start offset of every partition of ``topic`` for a resumed group.
 

@@ -133,3 +133,13 @@ def test_single_file_stream(spark, work_dir):
     tables = EventTables.at(spark, f"{work_dir}/out").create()
     drain(start_event_job(stream, tables, f"{work_dir}/ck", available_now=True))
     assert tables.details().count() == _expected(spark)[2]
+
+
+def test_record_stream_start_parameter(spark, work_dir, sf001):
+    from eventide import jobs
+
+    earliest = jobs.record_stream_read(spark, sf001, "earliest", work_dir=work_dir)
+    latest = jobs.record_stream_read(spark, sf001, "latest", work_dir=work_dir)
+    archive = read_records(spark, f"{sf001}/event_records.parquet")
+    assert earliest.count() == archive.select("topic", "partition", "offset").distinct().count()
+    assert latest.count() == 0
