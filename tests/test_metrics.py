@@ -81,3 +81,25 @@ def test_signup_branches_and_markers(spark):
 
     assert sorted(r["id"] for r in events.where(successful_signup()).collect()) == ["2", "3"]
     assert sorted(r["id"] for r in events.where(successful_login()).collect()) == ["0", "6"]
+
+
+def test_any_split_into_batches_gives_the_same_totals(spark, tmp_path):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    first = _batch(spark, 0)
+    schema = first.schema
+    both = first.unionByName(_batch(spark, 1)).collect()
+    runs = iter(range(1000))
+
+    @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.integers(min_value=0, max_value=3), min_size=len(both), max_size=len(both)))
+    def check(assignment):
+        root = tmp_path / f"run{next(runs)}"
+        table = CounterTable(spark, str(root), EVENT_COUNT_SCHEMA, EVENT_COUNT_KEYS).create()
+        for b in sorted(set(assignment)):
+            rows = [r for r, a in zip(both, assignment) if a == b]
+            table.add(metrics.record_event_counts(spark.createDataFrame(rows, schema)), f"b{b}")
+        assert {tuple(r) for r in table.totals().collect()} == EXPECTED_COUNTS
+
+    check()
