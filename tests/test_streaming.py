@@ -143,3 +143,55 @@ def test_record_stream_start_parameter(spark, work_dir, sf001):
     archive = read_records(spark, f"{sf001}/event_records.parquet")
     assert earliest.count() == archive.select("topic", "partition", "offset").distinct().count()
     assert latest.count() == 0
+
+
+def test_failure_between_sinks_then_restart(spark, work_dir, monkeypatch):
+    from eventide.sinks import counter_table
+
+    rows = _rows()
+    rows.remove((0, 100, _event(0, 1)))
+    make_records(spark, rows).write.parquet(f"{work_dir}/in/a")
+    tables = EventTables.at(spark, f"{work_dir}/out").create()
+    original_add = counter_table.CounterTable.add
+    calls = {"n": 0}
+
+    def failing_add(self, delta, batch):
+        calls["n"] += 1
+        if calls["n"] == 2:  # the second counter write of the first batch fails
+            raise RuntimeError("sink failure for the test")
+        original_add(self, delta, batch)
+
+    monkeypatch.setattr(counter_table.CounterTable, "add", failing_add)
+    with pytest.raises(Exception):
+        drain(start_event_job(read_record_stream(spark, f"{work_dir}/in/*"), tables, f"{work_dir}/ck", available_now=True))
+    monkeypatch.setattr(counter_table.CounterTable, "add", original_add)
+    drain(start_event_job(read_record_stream(spark, f"{work_dir}/in/*"), tables, f"{work_dir}/ck", available_now=True))
+    counts, logins, detail, _ = _totals(tables)
+    assert (counts, logins, detail) == _expected(spark, rows)
+
+
+def test_offset_job_restarts_from_checkpoint_or_ledger(spark, work_dir):
+    first = [(0, o, f"a{o}") for o in range(10, 15)] + [(1, o, f"b{o}") for o in range(3, 6)]
+    second = [(0, o, f"a{o}") for o in range(15, 18)] + [(1, 9, "b9")]
+    third = [(0, 20, "a20"), (1, 12, "b12")]
+    stored = spark.createDataFrame([("text", 0, "k", 12), ("text", 1, "k", 0)], LEDGER_SCHEMA)
+    ledger = LedgerTable(spark, f"{work_dir}/ledger").create(stored)
+    seen = []
+
+    def run(checkpoint):
+        archive = read_records(spark, f"{work_dir}/in/*")
+        starts = offsets.start_positions(archive, ledger.current(), "k", "text")
+        stream = offsets.from_start_positions(read_record_stream(spark, f"{work_dir}/in/*"), starts)
+        drain(start_offset_job(stream, ledger, "k", checkpoint, available_now=True,
+                               process=lambda df, b: seen.extend((r["partition"], r["offset"]) for r in df.collect())))
+
+    make_records(spark, first, topic="text").write.parquet(f"{work_dir}/in/1")
+    run(f"{work_dir}/ck")
+    make_records(spark, second, topic="text").write.parquet(f"{work_dir}/in/2")
+    run(f"{work_dir}/ck")  # same checkpoint: continues with the new files
+    make_records(spark, third, topic="text").write.parquet(f"{work_dir}/in/3")
+    run(f"{work_dir}/ck-new")  # no checkpoint: starts from the saved positions
+    want = [(0, o) for o in range(12, 18)] + [(0, 20)] + [(1, o) for o in (3, 4, 5, 9, 12)]
+    assert sorted(seen) == sorted(want)
+    got = {(r["topic"], r["partition"]): r["offset"] for r in ledger.current().collect()}
+    assert got == {("text", 0): 21, ("text", 1): 13}
