@@ -13,13 +13,18 @@ def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast only when it has at most ``max_rows`` rows.
 
     The side is cached and counted first, so the decision rests on its real
-    size rather than an estimate; beyond the limit it is returned unmarked
-    and the join shuffles instead.
+    size rather than an estimate, and the broadcast reuses the cached rows;
+    beyond the limit it is released and returned unmarked, and the join
+    shuffles instead.
     """
     limit = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
     cached = df.cache()
     rows = cached.limit(limit + 1).count()
-    return F.broadcast(cached) if rows <= limit else cached
+    if rows <= limit:
+        return F.broadcast(cached)
+    # Too large to broadcast: do not keep it in memory either.
+    cached.unpersist()
+    return df
 
 
 def spread_over_cores(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
