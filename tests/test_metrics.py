@@ -103,3 +103,14 @@ def test_any_split_into_batches_gives_the_same_totals(spark, tmp_path):
         assert {tuple(r) for r in table.totals().collect()} == EXPECTED_COUNTS
 
     check()
+
+
+def test_days_do_not_follow_the_session_zone(spark):
+    both = _batch(spark, 0).unionByName(_batch(spark, 1))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        counts = {tuple(r) for r in metrics.record_event_counts(both).collect()}
+        logins = {tuple(r) for r in metrics.record_login_signup(both).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert counts == EXPECTED_COUNTS and logins == EXPECTED_LOGINS

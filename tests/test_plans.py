@@ -3,6 +3,8 @@ one JSON parse per record, and a broadcast of the small join side."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from eventide import jobs
@@ -11,7 +13,10 @@ from eventide.sources import read_line_table, read_records, table_path
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_no_python_in_event_plans(spark, sf001):
