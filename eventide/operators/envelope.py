@@ -83,12 +83,12 @@ def decode_records(
     """Decode every record's first envelope element; rejected rows keep a reason.
 
     Returns ``carry`` (default: the record key), ``reason`` (null when
-    accepted), optionally ``payload``, and the requested detail members with
-    the time members as timestamps; ``payload`` is filled on rejected rows
-    only. Decoding only the members a query needs
-    keeps the parse cheap; the time members are always decoded because they
-    decide acceptance. The decoded row is produced by a generator so that a
-    later filter on ``reason`` cannot be pushed below it and parse twice.
+    accepted), optionally ``payload`` (filled on rejected rows only), and the
+    requested detail members with the time members as timestamps. Decoding
+    only the members a query needs keeps the parse cheap; the time members
+    are always decoded because they decide acceptance. The decoded row is
+    produced by a generator so that a later filter on ``reason`` cannot be
+    pushed below it and parse twice.
     """
     fields = _with_time_fields(DETAIL_COLUMNS if fields is None else fields)
     carry = list(carry or RECORD_KEY)

@@ -34,17 +34,16 @@ def start_offset_job(
 
     def handle(batch_df: DataFrame, batch: str) -> None:
         batch_records = distinct_records(batch_df).persist(StorageLevel.MEMORY_AND_DISK)
+        ranges = batch_offset_ranges(batch_records).persist()
         try:
-            ranges = batch_offset_ranges(batch_records).persist()
             # An empty batch has no ranges: nothing to process and no position to save.
             if ranges.isEmpty():
-                ranges.unpersist()
                 return
             if process is not None:
                 process(batch_records, batch)
             ledger.save(ranges, group, batch)
-            ranges.unpersist()
         finally:
+            ranges.unpersist()
             batch_records.unpersist()
 
     return start_stream(records, handle, checkpoint, trigger=trigger, available_now=available_now)
