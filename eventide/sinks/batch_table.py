@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -39,15 +40,19 @@ class BatchTable:
         return StructType(data + parts + [StructField(BATCH_COLUMN, StringType())])
 
     def create(self) -> "BatchTable":
-        """Make the table folder so that an empty table reads as empty."""
-        empty = self.spark.createDataFrame([], self.schema)
-        write_batch(empty, self.path, "empty", self.partition_by)
+        """Nothing to write: a table comes into being with its first batch,
+        and a table never written reads as empty."""
         return self
 
     def append(self, df: DataFrame, batch: str) -> None:
         write_batch(df.select(*self.schema.fieldNames()), self.path, batch, self.partition_by)
 
     def read(self, with_batch: bool = False) -> DataFrame:
-        stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         columns = self.schema.fieldNames() + ([BATCH_COLUMN] if with_batch else [])
+        try:
+            stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            stored = self.spark.createDataFrame([], self._stored_schema())
         return stored.select(*columns)
