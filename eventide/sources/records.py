@@ -45,6 +45,7 @@ def read_record_stream(
     kafka_servers: str | None = None,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     kafka_options: dict | None = None,
 ) -> DataFrame:
     """Records as a streaming DataFrame, from Kafka or from a folder of record files.
@@ -52,7 +53,9 @@ def read_record_stream(
     With ``kafka_servers`` the topic is subscribed with string keys and values
     kept as bytes; ``starting_offsets`` is ``latest``, ``earliest`` or the
     per-partition JSON that ``positions.kafka_starting_offsets`` builds, and
-    it only applies when the query has no checkpoint yet. Without it, new
+    it only applies when the query has no checkpoint yet; ``min_partitions``
+    splits a large topic partition (a hot account all in one partition)
+    over several tasks. Without it, new
     Parquet files under ``path`` are the stream; start positions for files
     are applied by ``positions.from_start_positions``.
     """
@@ -65,6 +68,8 @@ def read_record_stream(
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         for k, v in (kafka_options or {}).items():
             reader = reader.option(k, v)
         return reader.load().select(*RECORD_COLUMNS)
