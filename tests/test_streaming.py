@@ -195,3 +195,16 @@ def test_offset_job_restarts_from_checkpoint_or_ledger(spark, work_dir):
     assert sorted(seen) == sorted(want)
     got = {(r["topic"], r["partition"]): r["offset"] for r in ledger.current().collect()}
     assert got == {("text", 0): 21, ("text", 1): 13}
+
+
+def test_copies_in_different_batches_removed_on_request(spark, work_dir):
+    rows = _rows()
+    copy = (0, 100, _event(0, 1))
+    rows.remove(copy)
+    make_records(spark, rows).write.parquet(f"{work_dir}/in/a")
+    make_records(spark, [copy]).write.parquet(f"{work_dir}/in/b")
+    tables = EventTables.at(spark, f"{work_dir}/out").create()
+    stream = read_record_stream(spark, f"{work_dir}/in/*", max_files_per_trigger=1)
+    drain(start_event_job(stream, tables, f"{work_dir}/ck", available_now=True, remove_copies_across_batches=True))
+    counts, logins, detail, _ = _totals(tables)
+    assert (counts, logins, detail) == _expected(spark)
