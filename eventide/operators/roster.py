@@ -23,8 +23,13 @@ def _fields(line_col: str = "value"):
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its fields and field count (an empty line has one field)."""
-    return lines.select(F.col("value"), _fields().alias("_fields")).select(
+    """Each line with its fields and field count (an empty line has one field).
+
+    The split comes out of a generator, so filters on the fields (field
+    count, college) stay above it and each line is split once.
+    """
+    split = F.struct(_fields().alias("_fields"))
+    return lines.select(F.col("value"), F.inline(F.array(split))).select(
         "value", "_fields", F.size("_fields").alias("field_count")
     )
 
