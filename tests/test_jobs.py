@@ -26,3 +26,27 @@ def test_job_runs_on_odd_tables(spark, data_root, name):
     df = getattr(jobs, name)(spark, tables)
     assert df.count() >= 0
     assert len(df.columns) == len(set(df.columns))
+
+
+def _rows(df):
+    from collections import Counter
+
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_streams_equal_their_batch_forms(spark, sf001):
+    assert _rows(jobs.realtime_event_job(spark, sf001)) == _rows(jobs.event_count_upsert(spark, sf001))
+    assert _rows(jobs.stream_cumulative_event_counts(spark, sf001)) == _rows(jobs.event_count_upsert(spark, sf001))
+    assert _rows(jobs.stream_cumulative_login_signup(spark, sf001)) == _rows(jobs.login_signup_upsert(spark, sf001))
+    assert _rows(jobs.stream_detail_append(spark, sf001)) == _rows(jobs.event_decode(spark, sf001))
+    assert _rows(jobs.detail_append(spark, sf001)) == _rows(jobs.event_decode(spark, sf001))
+    assert _rows(jobs.event_detail_view(spark, sf001)) == _rows(jobs.event_decode(spark, sf001))
+    bad = jobs.stream_bad_records(spark, sf001)
+    summary = {r["reason"]: r["records"] for r in jobs.rejected_record_summary(spark, sf001).collect()}
+    assert {r["reason"]: r["count"] for r in bad.groupBy("reason").count().collect()} == summary
+    # Accepted and rejected records partition the distinct records exactly.
+    from eventide.operators.offsets import batch_record_count
+    from eventide.sources import read_records, table_path
+
+    events = batch_record_count(read_records(spark, table_path(sf001, "event_records"))).first()[0]
+    assert jobs.event_decode(spark, sf001).count() + sum(summary.values()) == events
