@@ -28,7 +28,7 @@ from eventide.functions.dates import utc_date
 from eventide.functions.text import payload_text
 from eventide.functions.timeparse import parse_event_time
 from eventide.operators.records import distinct_records
-from eventide.plans.sizing import spread_over_cores
+from eventide.plans.sizing import fewer_partitions_than_cores
 from eventide.schemas import DETAIL_COLUMNS, RECORD_KEY, TIME_COLUMNS
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -92,7 +92,7 @@ def decode_records(
     """
     fields = _with_time_fields(DETAIL_COLUMNS if fields is None else fields)
     carry = list(carry or RECORD_KEY)
-    parsed = spread_over_cores(records, RECORD_KEY).select(
+    parsed = records.select(
         *carry,
         payload_text(F.col("value")).alias("_payload"),
     ).select(
@@ -119,13 +119,33 @@ def decode_records(
     return with_times.select(*carry, F.inline(F.array(row)))
 
 
+def decode_distinct_records(
+    records: DataFrame,
+    fields: list[str] | None = None,
+    carry: list[str] | None = None,
+    with_payload: bool = False,
+) -> DataFrame:
+    """``decode_records`` over the distinct records, with one shuffle either way.
+
+    A large input is decoded where it is read and only the decoded columns
+    are shuffled to remove copies. An input with fewer partitions than
+    cores has its raw records deduplicated first, so that the shuffle also
+    spreads the decode over the cores. Both ways the copy removal is
+    pre-aggregated map-side, so a record copied a great many times never
+    sends all its copies to one task.
+    """
+    carry = list(dict.fromkeys(list(carry or []) + RECORD_KEY))
+    if fewer_partitions_than_cores(records):
+        return decode_records(distinct_records(records.select(*carry, "value")), fields, carry, with_payload)
+    return distinct_records(decode_records(records, fields, carry, with_payload))
+
+
 def accepted_events(records: DataFrame, fields: list[str] | None = None, carry: list[str] | None = None) -> DataFrame:
     """Accepted events, one per distinct record, with the record key and ``fields``."""
     fields = DETAIL_COLUMNS if fields is None else fields
     carry = list(dict.fromkeys(list(carry or []) + RECORD_KEY))
-    decoded = decode_records(records, fields, carry)
-    accepted = decoded.where(F.col("reason").isNull()).select(*carry, *fields)
-    return distinct_records(accepted)
+    decoded = decode_distinct_records(records, fields, carry)
+    return decoded.where(F.col("reason").isNull()).select(*carry, *fields)
 
 
 def event_decode(records: DataFrame) -> DataFrame:
@@ -135,9 +155,8 @@ def event_decode(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded, with their payload text and reason."""
-    decoded = decode_records(records, fields=[], with_payload=True)
-    rejected = decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "payload", "reason")
-    return distinct_records(rejected)
+    decoded = decode_distinct_records(records, fields=[], with_payload=True)
+    return decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "payload", "reason")
 
 
 def rejected_summary(rejected: DataFrame) -> DataFrame:
@@ -152,7 +171,7 @@ def envelope_first_row(records: DataFrame) -> DataFrame:
     their JSON text, JSON null as null and booleans as ``true``/``false``.
     """
     schema = _envelope_schema(MapType(StringType(), StringType()))
-    parsed = distinct_records(spread_over_cores(records.select(*RECORD_KEY, "value"), RECORD_KEY)).select(
+    parsed = distinct_records(records.select(*RECORD_KEY, "value")).select(
         *RECORD_KEY, payload_text(F.col("value")).alias("_payload")
     ).select(*RECORD_KEY, "_payload", F.from_json(F.col("_payload"), schema, JSON_OPTIONS).alias("_env"))
     first = F.get(F.col("_env")["data"], 0)
@@ -175,7 +194,7 @@ def decode_all_elements(records: DataFrame) -> DataFrame:
     appear. Null elements are skipped.
     """
     schema = _envelope_schema(_element_schema(DETAIL_COLUMNS))
-    parsed = distinct_records(spread_over_cores(records.select(*RECORD_KEY, "value"), RECORD_KEY)).select(
+    parsed = distinct_records(records.select(*RECORD_KEY, "value")).select(
         *RECORD_KEY, payload_text(F.col("value")).alias("_payload")
     ).select(*RECORD_KEY, "_payload", F.from_json(F.col("_payload"), schema, JSON_OPTIONS).alias("_env"))
 
@@ -203,8 +222,8 @@ def decode_all_elements(records: DataFrame) -> DataFrame:
 
 def rejected_by_day(records: DataFrame) -> DataFrame:
     """Rejected records per UTC day of their record time and reason, for quarantine monitoring."""
-    decoded = decode_records(records, fields=[], carry=RECORD_KEY + ["timestamp"])
-    rejected = distinct_records(decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "timestamp", "reason"))
+    decoded = decode_distinct_records(records, fields=[], carry=RECORD_KEY + ["timestamp"])
+    rejected = decoded.where(F.col("reason").isNotNull())
     return rejected.groupBy(utc_date(F.col("timestamp")).alias("record_date"), "reason").agg(
         F.count(F.lit(1)).alias("records")
     )

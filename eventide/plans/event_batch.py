@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from eventide.functions.dates import utc_date
-from eventide.operators.envelope import decode_records
+from eventide.operators.envelope import decode_distinct_records
 from eventide.operators.metrics import daily_event_counts, daily_login_signup
-from eventide.operators.records import distinct_records
 from eventide.schemas import (
     DETAIL_COLUMNS,
     DETAIL_SCHEMA,
@@ -82,7 +81,7 @@ class EventTables:
 
 def process_event_batch(records: DataFrame, tables: EventTables, batch: str) -> None:
     """Decode ``records`` once and apply them to all four outputs as batch ``batch``."""
-    decoded = distinct_records(decode_records(records, with_payload=True)).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_distinct_records(records, with_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The quarantine write reads every decoded row and so fills the cache;
         # the other three writes then read only the cache and run side by side.

@@ -27,16 +27,11 @@ def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return df
 
 
-def spread_over_cores(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """``df`` dealt round-robin over the session's cores when it has fewer partitions.
+def fewer_partitions_than_cores(df: DataFrame) -> bool:
+    """True when ``df`` would be read by fewer tasks than the session has cores.
 
     Parquet splits only at row-group boundaries, so a small input (or a
-    small micro-batch) can arrive as one or two partitions and leave the
-    CPU-heavy decode to one core. A large input already has more splits
-    than cores and is left exactly as read, with no extra shuffle.
+    small micro-batch) can arrive as one or two partitions; a large input
+    has far more splits than cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash on the given keys (or all columns): unlike round-robin it needs no sort to be repeatable.
-        return df.repartition(cores, *(keys or df.columns))
-    return df
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism

@@ -57,3 +57,21 @@ def test_roster_join_broadcasts_counts(spark, sf001):
 
 def test_sf_dir_exists(sf001):
     assert os.path.isdir(sf001)
+
+
+def test_hot_copy_group_is_pre_aggregated(spark):
+    import json
+
+    from conftest import make_records
+    from eventide.operators.metrics import record_event_counts
+
+    hot = json.dumps({"data": [{"id": "h", "event_theme": "t", "event_id": "k", "event_time": "2026-03-01 01:00:00"}]})
+    rows = [(0, 1, hot)] * 3000 + [(1, i, hot) for i in range(100)]
+    for records in (make_records(spark, rows).coalesce(1), make_records(spark, rows).repartition(16)):
+        counts = record_event_counts(records)
+        assert [tuple(r)[1:] for r in counts.collect()] == [("t", "k", 101)]
+        lines = _plan(counts).splitlines()
+        # Every shuffle is fed by a map-side aggregate: copies are collapsed inside each task first.
+        for i, line in enumerate(lines):
+            if "Exchange hashpartitioning" in line:
+                assert "HashAggregate" in lines[i + 1], "\n".join(lines)
