@@ -83,12 +83,12 @@ def process_event_batch(records: DataFrame, tables: EventTables, batch: str) ->
     """Decode ``records`` once and apply them to all four outputs as batch ``batch``."""
     decoded = decode_distinct_records(records, with_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # The quarantine write reads every decoded row and so fills the cache;
-        # the other three writes then read only the cache and run side by side.
-        rejected = decoded.where(F.col("reason").isNotNull())
-        tables.quarantine.append(rejected.select(*RECORD_KEY, "payload", "reason"), batch)
+        # Fill the cache once; the four writes then read only the cache and run side by side.
+        decoded.count()
+        rejected = decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "payload", "reason")
         accepted = decoded.where(F.col("reason").isNull()).select(*DETAIL_COLUMNS)
         writes = [
+            lambda: tables.quarantine.append(rejected, batch),
             lambda: tables.append_details(accepted, batch),
             lambda: tables.event_counts.add(daily_event_counts(accepted), batch),
             lambda: tables.login_signup.add(daily_login_signup(accepted), batch),
