@@ -25,6 +25,9 @@ def build_session(master: str | None = None, app_name: str = "eventide", conf: d
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # The jobs cache only one micro-batch at a time, for a few seconds;
+        # compressing that cache costs more than it saves.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }
     settings.update(conf or {})
     for k, v in settings.items():
