@@ -67,3 +67,15 @@ def test_start_positions_and_resume(spark):
     lag = {r["partition"]: (r["end_offset"], r["records_behind"]) for r in
            offsets.consumer_lag(records, offsets.start_positions(records, _ledger(spark), "g", "t")).collect()}
     assert lag == {0: (10, 2), 1: (None, 0), 2: (8, 1), 3: (21, 1)}
+
+
+def test_kafka_starting_offsets_document(spark):
+    import json
+
+    from eventide.streaming.positions import kafka_starting_offsets
+
+    starts = spark.createDataFrame(
+        [("t", 0, 5, "ledger"), ("t", 1, 3, "earliest"), ("t", 2, 9, "latest")],
+        "topic string, partition int, start_offset long, origin string",
+    )
+    assert json.loads(kafka_starting_offsets(starts)) == {"t": {"0": 5, "1": -2, "2": -1}}
