@@ -208,3 +208,13 @@ def test_copies_in_different_batches_removed_on_request(spark, work_dir):
     drain(start_event_job(stream, tables, f"{work_dir}/ck", available_now=True, remove_copies_across_batches=True))
     counts, logins, detail, _ = _totals(tables)
     assert (counts, logins, detail) == _expected(spark)
+
+
+def test_console_preview_runs(spark, work_dir, capsys):
+    from eventide.streaming.preview import start_console_preview
+
+    make_records(spark, _rows()[:5]).write.parquet(f"{work_dir}/in")
+    query = start_console_preview(read_record_stream(spark, f"{work_dir}/in").select("partition", "offset"), rows=3)
+    query.processAllAvailable()
+    query.stop()
+    assert query.exception() is None
