@@ -62,11 +62,16 @@ class EventTables:
         )
 
     def create(self, event_count_seed: DataFrame | None = None, login_signup_seed: DataFrame | None = None) -> "EventTables":
-        """Create the folders; the counters may start from stored totals."""
+        """Create the tables; the counters may start from stored totals (written side by side)."""
         self.detail.create()
         self.quarantine.create()
-        self.event_counts.create(event_count_seed)
-        self.login_signup.create(login_signup_seed)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            seeded = [
+                pool.submit(self.event_counts.create, event_count_seed),
+                pool.submit(self.login_signup.create, login_signup_seed),
+            ]
+            for done in seeded:
+                done.result()
         return self
 
     def append_details(self, events: DataFrame, batch: str) -> None:
