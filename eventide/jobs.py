@@ -11,6 +11,8 @@ written table as read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,8 +191,10 @@ def _resume(spark: SparkSession, tables_dir: str, name: str, counter_of, counts_
     records = _records(spark, tables_dir)
     starts = offsets.start_positions(records, stored_ledger, group, topic)
     pending = offsets.from_start_positions(records.where(F.col("topic") == topic), starts)
-    counter = counter_of(spark, run, tables_dir)
-    ledger = LedgerTable(spark, f"{run}/offset_ledger").create(stored_ledger)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        counter_made = pool.submit(counter_of, spark, run, tables_dir)
+        ledger_made = pool.submit(LedgerTable(spark, f"{run}/offset_ledger").create, stored_ledger)
+        counter, ledger = counter_made.result(), ledger_made.result()
     counter.add(counts_of(pending), "resume")
     # Positions are saved only after the counts are merged.
     ledger.save(offsets.batch_offset_ranges(pending), group, "resume")
