@@ -50,3 +50,14 @@ def test_streams_equal_their_batch_forms(spark, sf001):
 
     events = batch_record_count(read_records(spark, table_path(sf001, "event_records"))).first()[0]
     assert jobs.event_decode(spark, sf001).count() + sum(summary.values()) == events
+
+
+def test_command_line_writes_a_job_result(spark, data_root, tmp_path):
+    from eventide.__main__ import job_names, main
+
+    assert set(job_names()) == set(JOBS)
+    out = tmp_path / "ranges"
+    main(["batch_offset_ranges", os.path.join(data_root, "odd"), "--output", str(out)])
+    written = spark.read.parquet(str(out))
+    assert written.columns == ["topic", "partition", "from_offset", "until_offset", "record_count"]
+    assert written.count() == jobs.batch_offset_ranges(spark, os.path.join(data_root, "odd")).count()
