@@ -89,7 +89,8 @@ def process_event_batch(records: DataFrame, tables: EventTables, batch: str) ->
     decoded = decode_distinct_records(records, with_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Fill the cache once; the four writes then read only the cache and run side by side.
-        decoded.count()
+        if decoded.count() == 0:
+            return
         rejected = decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "payload", "reason")
         accepted = decoded.where(F.col("reason").isNull()).select(*DETAIL_COLUMNS)
         writes = [

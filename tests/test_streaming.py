@@ -218,3 +218,10 @@ def test_console_preview_runs(spark, work_dir, capsys):
     query.processAllAvailable()
     query.stop()
     assert query.exception() is None
+
+
+def test_empty_batch_writes_nothing(spark, work_dir):
+    tables = EventTables.at(spark, f"{work_dir}/out").create()
+    process_event_batch(make_records(spark, _rows()).limit(0), tables, "q-000000000000")
+    counts, logins, detail, reasons = _totals(tables)
+    assert (counts, logins, detail, reasons) == (set(), set(), 0, set())
