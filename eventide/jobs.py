@@ -333,7 +333,7 @@ def stream_detail_append(spark: SparkSession, tables_dir: str, work_dir: str | N
         spark,
         tables_dir,
         run,
-        lambda df, b: tables.append_details(envelope.event_decode(df), b),
+        lambda df, b: tables.append_details(envelope.accepted_events(df), b),
     )
     return tables.details()
 
@@ -362,8 +362,7 @@ def detail_append(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     run = new_run_dir(spark, "detail_append", work_dir)
     tables = EventTables.at(spark, run)
     tables.detail.create()
-    decoded = envelope.event_decode(_records(spark, tables_dir))
-    tables.append_details(decoded, EVENT_RECORDS)
+    tables.append_details(envelope.accepted_events(_records(spark, tables_dir)), EVENT_RECORDS)
     return tables.details()
 
 

@@ -29,11 +29,16 @@ from eventide.schemas import (
     LOGIN_SIGNUP_KEYS,
     LOGIN_SIGNUP_SCHEMA,
     RECORD_KEY,
+    RECORD_SCHEMA,
     REJECTED_RECORD_SCHEMA,
 )
 from eventide.sinks import BatchTable, CounterTable
 
-DETAIL_TABLE_SCHEMA = StructType(DETAIL_SCHEMA.fields + [StructField("event_date", DateType())])
+# The detail table also keeps each event's record position, so a row can be
+# traced back to the message it came from, and its UTC day.
+DETAIL_TABLE_SCHEMA = StructType(
+    [RECORD_SCHEMA[c] for c in RECORD_KEY] + DETAIL_SCHEMA.fields + [StructField("event_date", DateType())]
+)
 
 
 @dataclass
@@ -75,8 +80,8 @@ class EventTables:
         return self
 
     def append_details(self, events: DataFrame, batch: str) -> None:
-        """Append decoded events (the 39 columns) to the detail table as batch ``batch``."""
-        dated = events.select(*DETAIL_COLUMNS).withColumn("event_date", utc_date(F.col("event_time")))
+        """Append accepted events (record key and the 39 columns) to the detail table as batch ``batch``."""
+        dated = events.select(*RECORD_KEY, *DETAIL_COLUMNS).withColumn("event_date", utc_date(F.col("event_time")))
         self.detail.append(dated.sortWithinPartitions("event_date"), batch)
 
     def details(self) -> DataFrame:
@@ -92,7 +97,7 @@ def process_event_batch(records: DataFrame, tables: EventTables, batch: str) ->
         if decoded.count() == 0:
             return
         rejected = decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "payload", "reason")
-        accepted = decoded.where(F.col("reason").isNull()).select(*DETAIL_COLUMNS)
+        accepted = decoded.where(F.col("reason").isNull()).select(*RECORD_KEY, *DETAIL_COLUMNS)
         writes = [
             lambda: tables.quarantine.append(rejected, batch),
             lambda: tables.append_details(accepted, batch),

@@ -76,6 +76,9 @@ def test_retried_batch_applied_once(spark, work_dir):
     process_event_batch(records, tables, "q-000000000001")
     counts, logins, detail, _ = _totals(tables)
     assert (counts, logins, detail) == _expected(spark)
+    # Each detail row keeps the position of the record it came from, once.
+    keys = tables.detail.read().select("topic", "partition", "offset")
+    assert keys.distinct().count() == keys.count() == detail
 
 
 def test_restart_continues_without_loss(spark, work_dir):
