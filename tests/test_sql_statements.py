@@ -14,7 +14,7 @@ from eventide import jobs
 STATEMENTS = sorted(Path(eventide.__file__).parent.rglob("*.sql"))
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda p: p.stem)
 def test_job_matches_statement(spark, data_root, folder, statement):
     tables = os.path.join(data_root, folder)
