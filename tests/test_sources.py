@@ -34,3 +34,18 @@ def test_late_event_summary_threshold(spark):
         (dt.date(2026, 2, 27), 1, 1, 48 * 3600),
         (dt.date(2026, 3, 1), 1, 0, -2 * 3600),
     }
+
+
+def test_record_stream_keeps_one_topic(spark, tmp_path):
+    from eventide.sources import read_record_stream
+    from eventide.streaming.common import drain, start_stream
+
+    folder = str(tmp_path / "in")
+    make_records(spark, [(0, 1, "a"), (0, 2, "b")], topic="app_events").unionByName(
+        make_records(spark, [(0, 1, "x")], topic="other")
+    ).write.parquet(folder)
+    seen = []
+    stream = read_record_stream(spark, folder, topic="app_events")
+    drain(start_stream(stream, lambda df, b: seen.extend((r["topic"], r["offset"]) for r in df.collect()),
+                       str(tmp_path / "ck"), available_now=True))
+    assert sorted(seen) == [("app_events", 1), ("app_events", 2)]
