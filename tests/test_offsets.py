@@ -62,6 +62,8 @@ def test_start_positions_and_resume(spark):
     fresh = {r["partition"]: (r["start_offset"], r["origin"]) for r in
              offsets.start_positions(records, _ledger(spark), "new", "t").collect()}
     assert fresh == {0: (10, "latest"), 2: (8, "latest"), 3: (21, "latest")}
+    # A group with no stored position starts after the archive: nothing is replayed.
+    assert offsets.from_start_positions(records, offsets.start_positions(records, _ledger(spark), "new", "t")).count() == 0
     resumed = offsets.from_start_positions(records, offsets.start_positions(records, _ledger(spark), "g", "t"))
     assert sorted((r["partition"], r["offset"]) for r in resumed.collect()) == [(0, 5), (0, 9), (2, 7), (3, 20)]
     lag = {r["partition"]: (r["end_offset"], r["records_behind"]) for r in
