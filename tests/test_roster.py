@@ -72,3 +72,11 @@ def test_left_join_hot_team_matches_pairs(spark):
     for limit in (0, 10_000):  # shuffle join and broadcast join
         out = roster.left_join(roster.college_filter(roster.delimited_decode(left)), roster.delimited_decode(right), limit)
         assert Counter(tuple(r) for r in out.collect()) == _pairs(left_rows, right_rows)
+
+
+def test_null_markers_are_ordinary_strings(spark):
+    left = _lines(spark, [_row("2024-05", D, "\\N", "\\N"), _row("2024-06", D, "r", "TM-1 ")])
+    right = _lines(spark, [_row("2024-01", D, "\\N", "\\N"), _row("2024-01", D, "r", "TM-1")])
+    out = roster.left_join(roster.college_filter(roster.delimited_decode(left)), roster.delimited_decode(right))
+    # '\N' matches itself; a trailing space in the team does not match.
+    assert Counter(tuple(r) for r in out.collect()) == Counter({("2024-05", D): 1, ("2024-06", None): 1})
