@@ -28,7 +28,8 @@ from eventide.sources.tables import read_table
 CAPACITY, END_ID = 4096, 1
 BLOCK_ITEMS, ISLANDS, MIGRATIONS, POPULATION, CHILDREN = 4000, 3, 2, 4, 12
 TIGHT = 0.995  # share of a bin's tokens from which it is left as it is
-WORD_CACHE = 400_000
+WORD_CACHE = 600_000
+MARKS, SPECIAL = b".,;:!?#$%&*|)", b"<|"
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -42,20 +43,31 @@ _encoders: dict[int, tuple[Tokenizer, dict[bytes, bytes]]] = {}
 def token_bytes(text: str | None, vocabulary: str) -> bytes:
     """Token ids of a text as little-endian 32-bit numbers, for a tokenizer that drops white space.
 
-    Such a tokenizer treats what stands between ASCII white space on its own, so
-    words are looked up among those already encoded by this process.
+    Such a tokenizer treats what stands between ASCII white space on its own and
+    ignores case, so words are looked up among those already encoded by this
+    process; ASCII letters and the marks after them are encoded apart. Only special
+    tokens depend on case.
     """
     key = hash(vocabulary)
     if key not in _encoders:
         _encoders[key] = Tokenizer.from_str(vocabulary), {}
     tokenizer, seen = _encoders[key]
-    words = (text or "").encode("utf-8", "replace").split()
-    new = [w for w in set(words) if w not in seen]
+    raw = (text or "").encode("utf-8", "replace")
+    words = (raw if SPECIAL in raw else raw.lower()).split()
+    new = set(words).difference(seen)
     if len(seen) + len(new) > WORD_CACHE:
         seen.clear()
-        new = list(set(words))
-    for word in new:
-        seen[word] = np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        new = set(words)
+    stems = {w: stem if (stem := w.rstrip(MARKS)).decode().isalpha() else w for w in new}
+    letters = [p for p in {*stems.values()}.difference(seen) if p.decode().isalpha()]
+    found = tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False)
+    ids, of_word = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
+    edges = (4 * np.searchsorted(of_word, np.arange(len(letters) + 1))).tolist()
+    joined = ids.tobytes()
+    seen.update((p, joined[a:b]) for p, a, b in zip(letters, edges, edges[1:]))
+    for part in {*stems.values(), *(w[len(stem) :] for w, stem in stems.items())}.difference(seen):
+        seen[part] = np.array(tokenizer.encode(part.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+    seen.update((w, seen[stem] + seen[w[len(stem) :]]) for w, stem in stems.items() if w not in seen)
     return b"".join([seen[w] for w in words])
 
 
@@ -121,12 +133,12 @@ def evolve(sizes: list[int], population: list[list[list[int]]], seed: int, capac
         order = random.permutation(len(sizes)).tolist()
         loose = len(order) // 10 * len(population)  # the first is plain best fit
         population.append(best_fit(best_fit([], order[:loose], sizes, capacity), order[loose:], sizes, capacity))
-    rank = lambda bins: -fitness(bins, sizes, capacity)
-    for _ in range(CHILDREN):
-        population.sort(key=rank)
-        mother, father = random.permutation(len(population))[:2]
-        population = sorted([*population, crossover(population[mother], population[father], sizes, capacity, random)], key=rank)[:POPULATION]
-    return population
+    ranked = [(fitness(bins, sizes, capacity), k, bins) for k, bins in enumerate(population)]
+    for k in range(CHILDREN):
+        mother, father = random.permutation(len(ranked))[:2]
+        child = crossover(ranked[mother][2], ranked[father][2], sizes, capacity, random)
+        ranked = sorted([*ranked, (fitness(child, sizes, capacity), -1 - k, child)], reverse=True)[:POPULATION]
+    return [bins for _, _, bins in ranked]
 
 
 def pack_blocks(items: DataFrame, blocks: int) -> DataFrame:

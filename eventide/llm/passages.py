@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,14 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
 
+@lru_cache(maxsize=8)
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate(([np.uint64(1)], np.full(n - 1, base, np.uint64))), dtype=np.uint64)
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate(([np.uint64(1)], np.full(max(n - 1, 0), base, np.uint64))), dtype=np.uint64)
+    """``base`` to the power of 0 to ``n`` - 1, modulo 2**64."""
+    return _powers(base, 1 << max(16, n.bit_length()))[:n]
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -111,18 +118,22 @@ def first_documents(docs: DataFrame, units: Units, resolve: Resolver, batch_unit
     marked = stored(shared_anchors(docs, units), "anchors").withColumnRenamed("doc_id", "id")
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns, out = ["anchor", "doc_id", "start", "piece"], []
         for part in parts:
             for doc_id, text, anchors, common in part[["doc_id", "text", "anchors", "common"]].itertuples(index=False):
                 own, first, last, hashes = units.runs(text)
                 sequence = units.cut(text)
-                rows = [(int(own[k]), int(first[k]), int(last[k])) for k in np.flatnonzero(np.isin(own, anchors))]
-                for k in np.flatnonzero(np.isin(own, common)):
+                at = np.flatnonzero(np.isin(own, anchors))
+                rows = list(zip(own[at].tolist(), first[at].tolist(), last[at].tolist()))
+                for k in np.flatnonzero(np.isin(own, common)) if len(common) else ():
                     single = np.arange(first[k], last[k])
                     keys = run_hashes(hashes[first[k] : last[k] + units.window - 1], single - first[k], single - first[k] + units.window)
                     rows += zip(keys.view(np.int64).tolist(), single.tolist(), (single + 1).tolist())
-                if rows:
-                    pieces = [units.join(sequence[a : b + units.window - 1]) for _, a, b in rows]
-                    yield pd.DataFrame({"anchor": [r[0] for r in rows], "doc_id": doc_id, "start": [r[1] for r in rows], "piece": pieces})
+                out += [(anchor, doc_id, a, units.join(sequence[a : b + units.window - 1])) for anchor, a, b in rows]
+                if len(out) >= 20_000:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+        yield pd.DataFrame(out, columns=columns)
 
     joined = docs.join(marked.hint("shuffle_hash"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "anchors", "common")
     pieces = joined.mapInPandas(cut, "anchor long, doc_id long, start int, piece binary").withColumn("digest", F.xxhash64("piece"))

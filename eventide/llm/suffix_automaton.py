@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.llm.passages import Units, with_repeats
 from eventide.sources.tables import read_table
 
-WORDS = Units(words=True)
+WORDS = Units(words=True, anchor=10)
 SHARD_WORDS = 150_000
 
 
