@@ -40,6 +40,11 @@ def read_vocabulary(path: str | None = None) -> str:
 _encoders: dict[int, tuple[Tokenizer, dict[bytes, bytes]]] = {}
 
 
+def only_letters(word: bytes) -> bool:
+    """Whether a word has letters alone, also in lower case."""
+    return word.decode().lower().isalpha()
+
+
 def token_bytes(text: str | None, vocabulary: str) -> bytes:
     """Token ids of a text as little-endian 32-bit numbers, for a tokenizer that drops white space.
 
@@ -58,8 +63,8 @@ def token_bytes(text: str | None, vocabulary: str) -> bytes:
     if len(seen) + len(new) > WORD_CACHE:
         seen.clear()
         new = set(words)
-    stems = {w: stem if (stem := w.rstrip(MARKS)).decode().isalpha() else w for w in new}
-    letters = [p for p in {*stems.values()}.difference(seen) if p.decode().isalpha()]
+    stems = {w: stem if only_letters(stem := w.rstrip(MARKS)) else w for w in new}
+    letters = [p for p in {*stems.values()}.difference(seen) if only_letters(p)]
     found = tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False)
     ids, of_word = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
     edges = (4 * np.searchsorted(of_word, np.arange(len(letters) + 1))).tolist()
