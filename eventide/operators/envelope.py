@@ -21,14 +21,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructField, StructType
 
 from eventide import settings
 from eventide.functions.dates import utc_date
 from eventide.functions.text import payload_text
 from eventide.functions.timeparse import parse_event_time
 from eventide.operators.records import distinct_records
-from eventide.plans.sizing import fewer_partitions_than_cores
 from eventide.schemas import DETAIL_COLUMNS, RECORD_KEY, TIME_COLUMNS
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -42,10 +41,18 @@ JSON_OPTIONS = {
 }
 
 
-def _envelope_schema(element) -> StructType:
-    return StructType(
-        [StructField("data", ArrayType(element)), StructField(CORRUPT_COLUMN, StringType())]
-    )
+def _with_envelope(records: DataFrame, element) -> DataFrame:
+    """``records`` with ``_env``, the envelope in ``_payload``; null when that is not one JSON object.
+
+    The reader stops at the end of a JSON document. Inside an array that another
+    member follows, text after the object is an error or a second element.
+    """
+    envelope = StructType([StructField("data", ArrayType(element))])
+    schema = StructType([StructField("r", ArrayType(envelope)), StructField("end", BooleanType()), StructField(CORRUPT_COLUMN, StringType())])
+    wrapped = F.concat(F.lit('{"r":['), F.col("_payload"), F.lit('],"end":true}'))
+    parsed = records.withColumn("_wrapped", F.from_json(wrapped, schema, JSON_OPTIONS))
+    one = F.col("_wrapped")[CORRUPT_COLUMN].isNull() & F.col("_wrapped")["end"] & (F.size(F.col("_wrapped")["r"]) == 1)
+    return parsed.withColumn("_env", F.when(one, F.get(F.col("_wrapped")["r"], 0))).drop("_wrapped")
 
 
 def _element_schema(fields: list[str]) -> StructType:
@@ -62,7 +69,7 @@ def _structural_reason(payload: Column, envelope: Column, first: Column) -> Colu
     """Reason a record has no usable first element, or null when it has one."""
     return (
         F.when(payload.isNull() | (payload == F.lit("")), F.lit(settings.REASON_NO_FIRST_ELEMENT))
-        .when(envelope.isNull() | envelope[CORRUPT_COLUMN].isNotNull(), F.lit(settings.REASON_MALFORMED))
+        .when(envelope.isNull(), F.lit(settings.REASON_MALFORMED))
         .when(first.isNull(), F.lit(settings.REASON_NO_FIRST_ELEMENT))
     )
 
@@ -92,14 +99,7 @@ def decode_records(
     """
     fields = _with_time_fields(DETAIL_COLUMNS if fields is None else fields)
     carry = list(carry or RECORD_KEY)
-    parsed = records.select(
-        *carry,
-        payload_text(F.col("value")).alias("_payload"),
-    ).select(
-        *carry,
-        "_payload",
-        F.from_json(F.col("_payload"), _envelope_schema(_element_schema(fields)), JSON_OPTIONS).alias("_env"),
-    )
+    parsed = _with_envelope(records.select(*carry, payload_text(F.col("value")).alias("_payload")), _element_schema(fields))
     envelope = F.col("_env")
     first = F.get(envelope["data"], 0)
     # Times are parsed once into columns, then read by both the reason and the row.
@@ -125,18 +125,13 @@ def decode_distinct_records(
     carry: list[str] | None = None,
     with_payload: bool = False,
 ) -> DataFrame:
-    """``decode_records`` over the distinct records, with one shuffle either way.
-
-    A large input is decoded where it is read and only the decoded columns
-    are shuffled to remove copies. An input with fewer partitions than
-    cores has its raw records deduplicated first, so that the shuffle also
-    spreads the decode over the cores. Both ways the copy removal is
-    pre-aggregated map-side, so a record copied a great many times never
-    sends all its copies to one task.
+    """``decode_records`` over the distinct records, with one shuffle.
+
+    Records are decoded where they are read and only the decoded columns are
+    shuffled to remove copies. The copy removal is pre-aggregated map-side, so a
+    record copied a great many times never sends all its copies to one task.
     """
     carry = list(dict.fromkeys(list(carry or []) + RECORD_KEY))
-    if fewer_partitions_than_cores(records):
-        return decode_records(distinct_records(records.select(*carry, "value")), fields, carry, with_payload)
     return distinct_records(decode_records(records, fields, carry, with_payload))
 
 
@@ -170,10 +165,8 @@ def envelope_first_row(records: DataFrame) -> DataFrame:
     Time text is not checked here; strings are unescaped, numbers kept as
     their JSON text, JSON null as null and booleans as ``true``/``false``.
     """
-    schema = _envelope_schema(MapType(StringType(), StringType()))
-    parsed = distinct_records(records.select(*RECORD_KEY, "value")).select(
-        *RECORD_KEY, payload_text(F.col("value")).alias("_payload")
-    ).select(*RECORD_KEY, "_payload", F.from_json(F.col("_payload"), schema, JSON_OPTIONS).alias("_env"))
+    payloads = distinct_records(records.select(*RECORD_KEY, "value")).select(*RECORD_KEY, payload_text(F.col("value")).alias("_payload"))
+    parsed = _with_envelope(payloads, MapType(StringType(), StringType()))
     first = F.get(F.col("_env")["data"], 0)
     row = F.struct(
         _structural_reason(F.col("_payload"), F.col("_env"), first).alias("reason"),
@@ -193,17 +186,14 @@ def decode_all_elements(records: DataFrame) -> DataFrame:
     object's time members pass the time rule; otherwise none of its elements
     appear. Null elements are skipped.
     """
-    schema = _envelope_schema(_element_schema(DETAIL_COLUMNS))
-    parsed = distinct_records(records.select(*RECORD_KEY, "value")).select(
-        *RECORD_KEY, payload_text(F.col("value")).alias("_payload")
-    ).select(*RECORD_KEY, "_payload", F.from_json(F.col("_payload"), schema, JSON_OPTIONS).alias("_env"))
+    payloads = distinct_records(records.select(*RECORD_KEY, "value")).select(*RECORD_KEY, payload_text(F.col("value")).alias("_payload"))
+    parsed = _with_envelope(payloads, _element_schema(DETAIL_COLUMNS))
 
     data = F.col("_env")["data"]
     structurally_ok = (
         F.col("_payload").isNotNull()
         & (F.col("_payload") != F.lit(""))
         & F.col("_env").isNotNull()
-        & F.col("_env")[CORRUPT_COLUMN].isNull()
     )
     # The acceptance check reads only the time members of each element; the elements
     # of accepted records are then exploded and decoded column-wise.

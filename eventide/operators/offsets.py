@@ -12,7 +12,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.operators.records import distinct_records
-from eventide.plans.sizing import checked_broadcast
 from eventide.schemas import LEDGER_KEYS, RECORD_KEY
 
 ORIGIN_LEDGER = "ledger"
@@ -96,15 +95,17 @@ def start_positions(records: DataFrame, ledger: DataFrame, group: str, topic: st
 def from_start_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset.
 
-    ``starts`` has one row per partition of the topic (its size is bounded
-    by the partition count, not by the data) and is broadcast after a size
-    check; partitions it does not list are delivered whole, as a consumer
-    would read a partition it has never seen from its beginning.
+    ``starts`` has one row per partition of the topic, read here once; each
+    becomes a filter that reaches the scan, so older records are skipped there.
+    Partitions it does not list are delivered whole, as a consumer would read a
+    partition it has never seen from its beginning.
     """
-    keyed = starts.select("topic", "partition", F.col("start_offset").alias("_start"))
-    joined = records.join(checked_broadcast(keyed), ["topic", "partition"], "left")
-    kept = joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
-    return kept.select(*records.columns)
+    for start in starts.select("topic", "partition", "start_offset").collect():
+        if start.start_offset is None:
+            continue
+        there = (F.col("topic") == start.topic) & (F.col("partition") == start.partition)
+        records = records.where(~there | (F.col("offset") >= start.start_offset))
+    return records
 
 
 def consumer_lag(records: DataFrame, starts: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def consumer_lag(records: DataFrame, starts: DataFrame) -> DataFrame:
     ``records_behind`` counts distinct records at or after the start, so
     offset gaps do not inflate it.
     """
-    keyed = checked_broadcast(starts.select("topic", "partition", "start_offset"))
+    keyed = starts.select("topic", "partition", "start_offset")
     positions = distinct_records(records.select(*RECORD_KEY)).join(keyed, ["topic", "partition"], "inner")
     per_partition = positions.groupBy("topic", "partition").agg(
         (F.max("offset") + F.lit(1)).alias("end_offset"),

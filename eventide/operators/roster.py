@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide import settings
-from eventide.plans.sizing import checked_broadcast
 from eventide.schemas import ROSTER_COLUMNS
 
 JOIN_KEYS = ["team", "college", "region"]
+PAIR_CHUNK = 10_000  # rows that one row of the joined counts expands into
 
 
 def _fields(line_col: str = "value"):
@@ -55,33 +55,27 @@ def college_filter(roster: DataFrame, college: str = settings.ROSTER_COLLEGE) ->
     return roster.where(F.col("college") == F.lit(college))
 
 
-def left_join(
-    left: DataFrame,
-    right: DataFrame,
-    broadcast_limit: int | None = None,
-) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left rows paired with every right row of equal team, college and region.
 
     Returns the left ``year_month`` and the right ``college`` (null when a
     left row has no partner), one row per pair. The month is not a key, so
     matches span months, and repeated rows on either side multiply.
 
-    The right side is first reduced to one row per key with its row count.
-    Because college is a join key, a partner's college is the left row's
-    college, so each left row expands into ``count`` equal output rows after
-    the join. The join therefore never holds all pairs of a key in one task:
-    a hot team on both sides costs one count row on the right, and its output
-    is generated where the left rows already are. When the number of keys is
-    within ``broadcast_limit`` (checked, not assumed) the counts are broadcast
-    and the left side is not shuffled at all; otherwise a shuffle join runs
-    and adaptive execution splits skewed left partitions.
+    Both sides are first reduced to one row per key with its row count, so a team
+    that is frequent on both sides meets itself once. The pairs of a key are then
+    written in chunks of at most PAIR_CHUNK rows, which are spread over the tasks.
     """
     counts = right.groupBy(*JOIN_KEYS).agg(F.count(F.lit(1)).alias("_partners"))
-    counts = checked_broadcast(counts, broadcast_limit)
-    joined = left.select("year_month", *JOIN_KEYS).join(counts, JOIN_KEYS, "left")
-    # One output row per partner; one row with a null college when there is none.
-    return joined.select(
+    rows = left.groupBy("year_month", *JOIN_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = rows.join(counts, JOIN_KEYS, "left").select(
         "year_month",
+        # College is a join key, so a partner's college is the left row's.
         F.when(F.col("_partners").isNotNull(), F.col("college")).alias("college"),
-        F.explode(F.array_repeat(F.lit(True), F.coalesce(F.col("_partners"), F.lit(1)).cast("int"))).alias("_pair"),
-    ).drop("_pair")
+        "team",
+        (F.col("_rows") * F.coalesce(F.col("_partners"), F.lit(1))).alias("_pairs"),
+    )
+    starts = F.sequence(F.lit(0), F.col("_pairs") - 1, F.lit(PAIR_CHUNK))
+    chunks = joined.withColumn("_start", F.explode(starts)).repartition("year_month", "team", "_start")
+    size = F.least(F.lit(PAIR_CHUNK), F.col("_pairs") - F.col("_start")).cast("int")
+    return chunks.select("year_month", "college", F.explode(F.array_repeat(F.lit(True), size)).alias("_pair")).drop("_pair")

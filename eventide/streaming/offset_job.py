@@ -41,7 +41,7 @@ def start_offset_job(
                 return
             if process is not None:
                 process(batch_records, batch)
-            ledger.save(ranges, group, batch)
+            ledger.save(ranges, group, batch, run=batch.rpartition("-")[0])
         finally:
             ranges.unpersist()
             batch_records.unpersist()

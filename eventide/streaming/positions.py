@@ -25,7 +25,9 @@ def kept_start_positions(spark: SparkSession, path: str, compute: Callable[[], D
     """Start positions stored at ``path``; computed and stored on first use."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         compute().write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 

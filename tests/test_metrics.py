@@ -6,6 +6,10 @@ import datetime as dt
 import json
 
 from conftest import make_records
+from pyspark.sql import functions as F
+
+from eventide import jobs
+from eventide.functions.dates import utc_date
 from eventide.operators import envelope, metrics
 from eventide.schemas import EVENT_COUNT_KEYS, EVENT_COUNT_SCHEMA, LOGIN_SIGNUP_KEYS, LOGIN_SIGNUP_SCHEMA
 from eventide.sinks import CounterTable
@@ -114,3 +118,15 @@ def test_days_do_not_follow_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert counts == EXPECTED_COUNTS and logins == EXPECTED_LOGINS
+
+
+def test_utc_day_to_the_last_microsecond(spark):
+    times = ["2400-01-01 23:59:59.999999", "9999-12-31 23:59:59.999999", "1900-01-01 00:00:00", None]
+    df = spark.createDataFrame([(t,) for t in times], "t string").select(utc_date(F.col("t").cast("timestamp")).cast("string").alias("d"))
+    assert [r.d for r in df.collect()] == [t and t[:10] for t in times]
+
+
+def test_preview_is_the_head_of_the_counts(spark, sf001):
+    counts = [tuple(r) for r in jobs.daily_event_counts(spark, sf001).collect()]
+    first = sorted(counts, key=lambda r: [(v is not None, v) for v in r[:3]])[:20]
+    assert [tuple(r) for r in jobs.batch_preview(spark, sf001).collect()] == first

@@ -1,5 +1,5 @@
 """Physical plans: no Python evaluation, filters and columns pushed to the scan,
-one JSON parse per record, and a broadcast of the small join side."""
+one JSON parse per record, and nothing kept from files that have been replaced."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ import contextlib
 import io
 import os
 
-from eventide import jobs
-from eventide.operators import envelope, metrics, roster
-from eventide.sources import read_line_table, read_records, table_path
+from eventide import jobs, settings
+from eventide.operators import envelope, metrics, offsets
+from eventide.sources import read_records, table_path
 
 
 def _plan(df) -> str:
@@ -38,21 +38,19 @@ def test_topic_filter_and_columns_reach_scan(spark, sf001):
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
 
 
-def test_roster_join_broadcasts_counts(spark, sf001):
-    left = roster.college_filter(roster.delimited_decode(read_line_table(spark, table_path(sf001, "roster_month_end"))))
-    right = roster.delimited_decode(read_line_table(spark, table_path(sf001, "roster_month_detail")))
-    plan = _plan(roster.left_join(left, right))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    # Beyond the checked size the join is not forced to broadcast; with Spark's own
-    # size-based broadcast off, it shuffles.
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(roster.left_join(left, right, broadcast_limit=0))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" not in plan
+def test_start_offsets_reach_the_scan(spark, sf001):
+    records = read_records(spark, table_path(sf001, "event_records"))
+    starts = spark.createDataFrame([("app_events", 0, 40)], "topic string, partition int, start_offset long")
+    assert "GreaterThanOrEqual(offset,40)" in _plan(offsets.from_start_positions(records, starts))
+
+
+def test_replaced_files_are_read_again(spark, work_dir):
+    line = "\x01".join(["2025-07", settings.ROSTER_COLLEGE, "f", "r", "t", "g", "E1"])
+    for matches in (2, 0):
+        spark.createDataFrame([(line,)], "value string").write.mode("overwrite").parquet(f"{work_dir}/roster_month_end.parquet")
+        spark.createDataFrame([(line,)] * matches, "value string").write.mode("overwrite").parquet(f"{work_dir}/roster_month_detail.parquet")
+        joined = jobs.roster_left_join(spark, work_dir).where("college is not null")
+        assert joined.count() == matches
 
 
 def test_sf_dir_exists(sf001):

@@ -61,7 +61,7 @@ def _pairs(left_rows, right_rows):
     return out
 
 
-def test_left_join_hot_team_matches_pairs(spark):
+def test_left_join_hot_team_matches_pairs(spark, monkeypatch):
     # A pool team present on both sides many times, plus ordinary teams.
     left_rows = [(f"2025-{m:02d}", D, "华东", "TM-POOL-01") for m in range(1, 10) for _ in range(20)]
     left_rows += [("2025-01", D, "华北", f"TM-{i}") for i in range(30)]
@@ -69,8 +69,9 @@ def test_left_join_hot_team_matches_pairs(spark):
     right_rows = [("2025-02", D, "华东", "TM-POOL-01")] * 40 + [("2025-03", D, "华北", f"TM-{i}") for i in range(0, 30, 2)]
     left = _lines(spark, [_row(*r) for r in left_rows])
     right = _lines(spark, [_row(*r) for r in right_rows])
-    for limit in (0, 10_000):  # shuffle join and broadcast join
-        out = roster.left_join(roster.college_filter(roster.delimited_decode(left)), roster.delimited_decode(right), limit)
+    for chunk in (7, 10_000):
+        monkeypatch.setattr(roster, "PAIR_CHUNK", chunk)
+        out = roster.left_join(roster.college_filter(roster.delimited_decode(left)), roster.delimited_decode(right))
         assert Counter(tuple(r) for r in out.collect()) == _pairs(left_rows, right_rows)
 
 

@@ -124,9 +124,17 @@ def test_bounded_batches_respect_cap(spark, work_dir):
     assert ranges.read().count() >= 6  # one row per partition and batch
     too_small = range_table(spark, f"{work_dir}/ranges2").create()
     stream = read_record_stream(spark, f"{work_dir}/in", max_files_per_trigger=1)
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match=BatchOverCap.__name__):
         drain(start_bounded_stream(stream, too_small, f"{work_dir}/ck2", max_records=5, trigger="1 second"))
-    assert issubclass(BatchOverCap, RuntimeError)
+
+
+def test_later_batches_of_a_run_keep_the_position(spark, work_dir):
+    ledger = LedgerTable(spark, f"{work_dir}/ledger").create()
+    for part, first in (("a", 50), ("b", 10)):
+        make_records(spark, [(0, o, "w") for o in range(first, first + 10)], topic="text").write.parquet(f"{work_dir}/in/{part}")
+        stream = read_record_stream(spark, f"{work_dir}/in/*")
+        drain(start_offset_job(stream, ledger, "k", f"{work_dir}/ck", available_now=True))
+    assert [r["offset"] for r in ledger.current().collect()] == [60]
 
 
 def test_single_file_stream(spark, work_dir):
