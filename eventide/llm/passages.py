@@ -142,14 +142,14 @@ def first_documents(docs: DataFrame, units: Units, resolve: Resolver, batch_unit
     def settle(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for part in parts:
-            edges = np.flatnonzero(np.diff(part["anchor"].to_numpy())) + 1
-            for group in np.split(np.arange(len(part)), edges):
-                rows = part.iloc[group]
-                if size >= batch_units and rows["anchor"].iloc[0] != waiting[-1]["anchor"].iloc[-1]:
-                    yield owners(pd.concat(waiting))
-                    waiting, size = [], 0
-                waiting.append(rows)
-                size += sum(map(len, rows["piece"])) // (6 if units.words else 1)
+            waiting.append(part)
+            size += sum(map(len, part["piece"])) // (6 if units.words else 1)
+            if size >= batch_units:
+                rows = pd.concat(waiting)
+                whole = int(np.searchsorted(rows["anchor"], rows["anchor"].iloc[-1]))  # the last anchor may go on
+                if whole:
+                    yield owners(rows.iloc[:whole])
+                waiting, size = [rows.iloc[whole:]], 0
         if waiting:
             yield owners(pd.concat(waiting))
 
