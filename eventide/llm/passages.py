@@ -102,9 +102,10 @@ def shared_anchors(docs: DataFrame, units: Units) -> DataFrame:
                 own = [np.unique(units.runs(t)[0]) for t in part["text"].iloc[at : at + 200]]
                 yield pd.DataFrame({"anchor": np.concatenate(own), "doc_id": np.repeat(part["doc_id"].to_numpy()[at : at + 200], [len(o) for o in own])})
 
-    anchors = docs.mapInPandas(find, "anchor long, doc_id long")
-    repeated = anchors.groupBy("anchor").count().where("count > 1")
-    found = anchors.join(repeated, "anchor").groupBy("doc_id")
+    # Counted and joined where one shuffle puts them; counting doc_id keeps both columns, so that Spark shares it.
+    anchors = docs.mapInPandas(find, "anchor long, doc_id long").repartition("anchor")
+    repeated = anchors.groupBy("anchor").agg(F.count("doc_id").alias("count")).where("count > 1")
+    found = anchors.join(repeated.hint("shuffle_hash"), "anchor").groupBy("doc_id")
     common = F.col("count") > units.split_above
     return found.agg(F.collect_list(F.when(~common, F.col("anchor"))).alias("anchors"), F.collect_list(F.when(common, F.col("anchor"))).alias("common"))
 
