@@ -3,10 +3,10 @@
 Each function takes a session and the folder that holds the tables
 (``event_records``, ``line_records``, ``offset_ledger``, ``roster_month_end``,
 ``roster_month_detail``, ``event_count_day``, ``login_signup_day``, each as
-``<name>.parquet``) and returns a DataFrame. Jobs that write (counter
-merges, ledgers, quarantines, streams) write into a fresh folder under the
-work root, which is ``spark.checkpoint.dir`` unless given, and return the
-written table as read back.
+``<name>.parquet``) and returns a DataFrame. Jobs that write return the written
+table as read back. Streams and resumed counts continue where their last run in
+``work_dir`` ended; without it, and for all other jobs, each run writes into a
+fresh folder under the work root, ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventide import settings
 from eventide.functions.predicates import successful_login, successful_signup
 from eventide.operators import envelope, metrics, offsets, roster, words
-from eventide.operators.records import distinct_records, record_payload as payload_of_records
+from eventide.operators.records import distinct_records, record_payload as payload_of_records, unseen_records
 from eventide.plans.event_batch import EventTables
 from eventide.plans.roster_job import RosterOutputs, quarantine_short_lines, run_roster_join
 from eventide.schemas import (
@@ -31,7 +31,7 @@ from eventide.schemas import (
     RECORD_SCHEMA,
     REJECTED_RECORD_SCHEMA,
 )
-from eventide.session import new_run_dir
+from eventide.session import job_dir, new_run_dir
 from eventide.sinks import BatchTable, CounterTable, LedgerTable
 from eventide.sinks.text_export import export_dated_text
 from eventide.sources import read_line_table, read_record_stream, read_records, read_table, table_path
@@ -186,18 +186,17 @@ def offset_ledger_lookup(
 
 def _resume(spark: SparkSession, tables_dir: str, name: str, counter_of, counts_of, work_dir: str | None) -> DataFrame:
     group, topic = settings.EVENT_GROUP, settings.EVENT_TOPIC
-    run = new_run_dir(spark, name, work_dir)
-    stored_ledger = read_table(spark, tables_dir, OFFSET_LEDGER)
+    run = job_dir(spark, name, work_dir)
+    ledger = LedgerTable(spark, f"{run}/offset_ledger").create(read_table(spark, tables_dir, OFFSET_LEDGER))
+    counter = counter_of(spark, run, tables_dir)
     records = _records(spark, tables_dir)
-    starts = offsets.start_positions(records, stored_ledger, group, topic)
+    starts = offsets.start_positions(records, ledger.current(), group, topic)
     pending = offsets.from_start_positions(records.where(F.col("topic") == topic), starts)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        counter_made = pool.submit(counter_of, spark, run, tables_dir)
-        ledger_made = pool.submit(LedgerTable(spark, f"{run}/offset_ledger").create, stored_ledger)
-        counter, ledger = counter_made.result(), ledger_made.result()
-    counter.add(counts_of(pending), "resume")
-    # Positions are saved only after the counts are merged.
-    ledger.save(offsets.batch_offset_ranges(pending), group, "resume")
+    # Positions are saved only after the counts are merged. A run that broke off in between
+    # left its number free, so the next one replaces its counts.
+    batch = f"resume-{ledger.next_run():06d}"
+    counter.add(counts_of(pending), batch)
+    ledger.save(offsets.batch_offset_ranges(pending), group, batch)
     return counter.totals()
 
 
@@ -242,6 +241,11 @@ def batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
+def _archive_into(table: BatchTable):
+    """A batch handler that appends the records ``table`` does not have yet, each once."""
+    return lambda records, batch: table.append(distinct_records(unseen_records(records, table.without(batch))), batch)
+
+
 def _resumed_stream(spark: SparkSession, tables_dir: str, run: str, name: str, group: str, topic: str) -> DataFrame:
     def compute() -> DataFrame:
         return offsets.start_positions(
@@ -262,7 +266,7 @@ def record_stream_read(
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
-    run = new_run_dir(spark, "record_stream_read", work_dir)
+    run = job_dir(spark, "record_stream_read", work_dir)
     table = BatchTable(spark, f"{run}/records", RECORD_SCHEMA).create()
     stream = _record_stream(spark, tables_dir, EVENT_RECORDS, settings.EVENT_TOPIC)
     if starting == "latest":
@@ -270,22 +274,22 @@ def record_stream_read(
             spark, f"{run}/start_positions", lambda: offsets.end_positions(_records(spark, tables_dir), settings.EVENT_TOPIC)
         )
         stream = offsets.from_start_positions(stream, starts)
-    drain(start_stream(stream, lambda df, b: table.append(distinct_records(df), b), f"{run}/_checkpoint"))
+    drain(start_stream(stream, _archive_into(table), f"{run}/_checkpoint"))
     return table.read().select(*RECORD_COLUMNS)
 
 
 def stream_resume_from_offsets(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Text-feed records at or after the group's stored positions, read as a stream."""
-    run = new_run_dir(spark, "stream_resume_from_offsets", work_dir)
+    run = job_dir(spark, "stream_resume_from_offsets", work_dir)
     table = BatchTable(spark, f"{run}/records", RECORD_SCHEMA).create()
     stream = _resumed_stream(spark, tables_dir, run, LINE_RECORDS, settings.TEXT_GROUP, settings.TEXT_TOPIC)
-    drain(start_stream(stream, lambda df, b: table.append(distinct_records(df), b), f"{run}/_checkpoint"))
+    drain(start_stream(stream, _archive_into(table), f"{run}/_checkpoint"))
     return table.read().select(*RECORD_COLUMNS)
 
 
 def offset_ledger_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ledger after resuming the text feed, counting words per batch and saving positions."""
-    run = new_run_dir(spark, "offset_ledger_job", work_dir)
+    run = job_dir(spark, "offset_ledger_job", work_dir)
     ledger = LedgerTable(spark, f"{run}/offset_ledger").create(read_table(spark, tables_dir, OFFSET_LEDGER))
     word_table = batch_word_table(spark, f"{run}/batch_word_counts").create()
     stream = _resumed_stream(spark, tables_dir, run, LINE_RECORDS, settings.TEXT_GROUP, settings.TEXT_TOPIC)
@@ -296,7 +300,7 @@ def offset_ledger_job(spark: SparkSession, tables_dir: str, work_dir: str | None
 
 def stream_batch_word_count(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Word counts of each micro-batch of the text stream, with the batch they belong to."""
-    run = new_run_dir(spark, "stream_batch_word_count", work_dir)
+    run = job_dir(spark, "stream_batch_word_count", work_dir)
     table = batch_word_table(spark, f"{run}/batch_word_counts").create()
     stream = _record_stream(spark, tables_dir, LINE_RECORDS, settings.TEXT_TOPIC)
     drain(start_stream(stream, word_count_writer(table), f"{run}/_checkpoint", trigger=settings.OFFSET_TRIGGER))
@@ -308,53 +312,58 @@ def _event_stream_into(spark: SparkSession, tables_dir: str, run: str, handler)
     drain(start_stream(stream, handler, f"{run}/_checkpoint", trigger=settings.EVENT_TRIGGER))
 
 
+def _run_event_job(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None, max_files: int | None = None) -> EventTables:
+    run = job_dir(spark, name, work_dir)
+    tables = EventTables.at(spark, run).create(
+        read_table(spark, tables_dir, EVENT_COUNT_DAY), read_table(spark, tables_dir, LOGIN_SIGNUP_DAY)
+    )
+    path = table_path(tables_dir, EVENT_RECORDS)
+    stream = read_record_stream(spark, path, topic=settings.EVENT_TOPIC, max_files_per_trigger=max_files)
+    drain(start_event_job(stream, tables, f"{run}/_checkpoint"))
+    return tables
+
+
 def stream_cumulative_event_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running daily per-kind totals over the event stream, starting from the stored ones."""
-    run = new_run_dir(spark, "stream_cumulative_event_counts", work_dir)
-    table = _event_counter(spark, run, tables_dir)
-    _event_stream_into(spark, tables_dir, run, lambda df, b: table.add(metrics.record_event_counts(df), b))
-    return table.totals()
+    return _run_event_job(spark, tables_dir, "stream_cumulative_event_counts", work_dir).event_counts.totals()
 
 
 def stream_cumulative_login_signup(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running daily login and sign-up totals over the event stream, starting from the stored ones."""
-    run = new_run_dir(spark, "stream_cumulative_login_signup", work_dir)
-    table = _login_counter(spark, run, tables_dir)
-    _event_stream_into(spark, tables_dir, run, lambda df, b: table.add(metrics.record_login_signup(df), b))
-    return table.totals()
+    return _run_event_job(spark, tables_dir, "stream_cumulative_login_signup", work_dir).login_signup.totals()
 
 
 def stream_detail_append(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The detail table after appending the accepted events of every micro-batch."""
-    run = new_run_dir(spark, "stream_detail_append", work_dir)
+    run = job_dir(spark, "stream_detail_append", work_dir)
     tables = EventTables.at(spark, run)
     tables.detail.create()
     _event_stream_into(
         spark,
         tables_dir,
         run,
-        lambda df, b: tables.append_details(envelope.accepted_events(df), b),
+        lambda df, b: tables.append_details(envelope.accepted_events(tables.unseen(df, b)), b),
     )
     return tables.details()
 
 
 def stream_bad_records(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The quarantine after the event stream: every undecodable record with its reason."""
-    run = new_run_dir(spark, "stream_bad_records", work_dir)
+    run = job_dir(spark, "stream_bad_records", work_dir)
     table = BatchTable(spark, f"{run}/event_quarantine", REJECTED_RECORD_SCHEMA).create()
-    _event_stream_into(spark, tables_dir, run, lambda df, b: table.append(envelope.rejected_records(df), b))
+    _event_stream_into(spark, tables_dir, run, lambda df, b: table.append(envelope.rejected_records(unseen_records(df, table.without(b))), b))
     return table.read()
 
 
-def realtime_event_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The whole event job over the record stream; returns the daily per-kind totals."""
-    run = new_run_dir(spark, "realtime_event_job", work_dir)
-    tables = EventTables.at(spark, run).create(
-        read_table(spark, tables_dir, EVENT_COUNT_DAY), read_table(spark, tables_dir, LOGIN_SIGNUP_DAY)
-    )
-    stream = _record_stream(spark, tables_dir, EVENT_RECORDS, settings.EVENT_TOPIC)
-    drain(start_event_job(stream, tables, f"{run}/_checkpoint"))
-    return tables.event_counts.totals()
+def realtime_event_job(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The whole event job over the record stream; returns the daily per-kind totals.
+
+    With ``work_dir`` a later call continues from the last one. ``max_files`` caps
+    the record files that one micro-batch takes.
+    """
+    return _run_event_job(spark, tables_dir, "realtime_event_job", work_dir, max_files).event_counts.totals()
 
 
 def detail_append(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from eventide.functions.dates import utc_date
 from eventide.operators.envelope import decode_distinct_records
 from eventide.operators.metrics import daily_event_counts, daily_login_signup
+from eventide.operators.records import unseen_records
 from eventide.schemas import (
     DETAIL_COLUMNS,
     DETAIL_SCHEMA,
@@ -84,14 +85,22 @@ class EventTables:
         dated = events.select(*RECORD_KEY, *DETAIL_COLUMNS).withColumn("event_date", utc_date(F.col("event_time")))
         self.detail.append(dated.sortWithinPartitions("event_date"), batch)
 
+    def unseen(self, records: DataFrame, batch: str) -> DataFrame:
+        """``records`` without those that another batch has brought, whether accepted or rejected."""
+        earlier = [table.without(batch).select(*RECORD_KEY) for table in (self.detail, self.quarantine)]
+        return unseen_records(records, earlier[0].unionByName(earlier[1]))
+
     def details(self) -> DataFrame:
         """The detail table with its 39 event columns."""
         return self.detail.read().select(*DETAIL_COLUMNS)
 
 
 def process_event_batch(records: DataFrame, tables: EventTables, batch: str) -> None:
-    """Decode ``records`` once and apply them to all four outputs as batch ``batch``."""
-    decoded = decode_distinct_records(records, with_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
+    """Decode ``records`` once and apply them to all four outputs as batch ``batch``.
+
+    Copies of records that other batches have brought are left out.
+    """
+    decoded = decode_distinct_records(tables.unseen(records, batch), with_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Fill the cache once; the four writes then read only the cache and run side by side.
         if decoded.count() == 0:

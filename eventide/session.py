@@ -57,6 +57,11 @@ def work_root(spark: SparkSession, root: str | None = None) -> str:
     )
 
 
+def job_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """The folder of a job that continues where its last run ended: lasting under ``root``, fresh without it."""
+    return f"{root.rstrip('/')}/{name}" if root else new_run_dir(spark, name)
+
+
 def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     """A fresh folder under the work root for one run of a job."""
     return f"{work_root(spark, root)}/{name}-{uuid.uuid4().hex[:12]}"

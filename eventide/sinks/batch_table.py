@@ -47,6 +47,14 @@ class BatchTable:
     def append(self, df: DataFrame, batch: str) -> None:
         write_batch(df.select(*self.schema.fieldNames()), self.path, batch, self.partition_by)
 
+    def without(self, batch: str) -> DataFrame:
+        """The rows of all other batches, for a batch that may be a repeated try."""
+        return self.read(with_batch=True).where(F.col(BATCH_COLUMN) != batch).drop(BATCH_COLUMN)
+
+    def has(self, batch: str) -> bool:
+        """Whether rows of ``batch`` are stored."""
+        return not self.read(with_batch=True).where(F.col(BATCH_COLUMN) == batch).isEmpty()
+
     def read(self, with_batch: bool = False) -> DataFrame:
         columns = self.schema.fieldNames() + ([BATCH_COLUMN] if with_batch else [])
         try:

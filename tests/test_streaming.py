@@ -82,10 +82,7 @@ def test_retried_batch_applied_once(spark, work_dir):
 
 
 def test_restart_continues_without_loss(spark, work_dir):
-    # A broker delivers each offset once; copies are only removed within a batch,
-    # so this stream carries none.
-    rows = _rows()
-    rows.remove((0, 100, _event(0, 1)))
+    rows = _rows()  # the copy of the first record comes after the restart
     first, second = rows[: len(rows) // 2], rows[len(rows) // 2 :]
     tables = EventTables.at(spark, f"{work_dir}/out").create()
     make_records(spark, first).write.parquet(f"{work_dir}/in/a")
@@ -150,7 +147,7 @@ def test_record_stream_start_parameter(spark, work_dir, sf001):
     from eventide import jobs
 
     earliest = jobs.record_stream_read(spark, sf001, "earliest", work_dir=work_dir)
-    latest = jobs.record_stream_read(spark, sf001, "latest", work_dir=work_dir)
+    latest = jobs.record_stream_read(spark, sf001, "latest", work_dir=f"{work_dir}/latest")
     archive = read_records(spark, f"{sf001}/event_records.parquet")
     assert earliest.count() == archive.select("topic", "partition", "offset").distinct().count()
     assert latest.count() == 0
@@ -208,7 +205,7 @@ def test_offset_job_restarts_from_checkpoint_or_ledger(spark, work_dir):
     assert got == {("text", 0): 21, ("text", 1): 13}
 
 
-def test_copies_in_different_batches_removed_on_request(spark, work_dir):
+def test_copies_in_different_batches_count_once(spark, work_dir):
     rows = _rows()
     copy = (0, 100, _event(0, 1))
     rows.remove(copy)
@@ -216,7 +213,7 @@ def test_copies_in_different_batches_removed_on_request(spark, work_dir):
     make_records(spark, [copy]).write.parquet(f"{work_dir}/in/b")
     tables = EventTables.at(spark, f"{work_dir}/out").create()
     stream = read_record_stream(spark, f"{work_dir}/in/*", max_files_per_trigger=1)
-    drain(start_event_job(stream, tables, f"{work_dir}/ck", available_now=True, remove_copies_across_batches=True))
+    drain(start_event_job(stream, tables, f"{work_dir}/ck", available_now=True))
     counts, logins, detail, _ = _totals(tables)
     assert (counts, logins, detail) == _expected(spark)
 
@@ -236,3 +233,49 @@ def test_empty_batch_writes_nothing(spark, work_dir):
     process_event_batch(make_records(spark, _rows()).limit(0), tables, "q-000000000000")
     counts, logins, detail, reasons = _totals(tables)
     assert (counts, logins, detail, reasons) == (set(), set(), 0, set())
+
+
+def _archive(spark, folder, name, rows):
+    make_records(spark, rows).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def _tables_with_records(spark, folder, rows):
+    """Tables made up for the test: no stored totals, and one group whose position is 110 in partition 0."""
+    from eventide.schemas import EVENT_COUNT_SCHEMA, LOGIN_SIGNUP_SCHEMA
+
+    spark.createDataFrame([], EVENT_COUNT_SCHEMA).write.parquet(f"{folder}/event_count_day.parquet")
+    spark.createDataFrame([], LOGIN_SIGNUP_SCHEMA).write.parquet(f"{folder}/login_signup_day.parquet")
+    spark.createDataFrame([("app_events", 0, "rt_counter", 110)], LEDGER_SCHEMA).write.parquet(f"{folder}/offset_ledger.parquet")
+    _archive(spark, folder, "event_records", rows)
+
+
+STREAMS = ["realtime_event_job", "stream_cumulative_event_counts", "stream_cumulative_login_signup", "stream_detail_append", "stream_bad_records", "record_stream_read"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_second_run_continues_and_ignores_copies(spark, work_dir, name):
+    from eventide import jobs
+
+    rows = _rows()
+    _tables_with_records(spark, f"{work_dir}/in", rows[:40])
+    run = lambda: sorted(map(repr, getattr(jobs, name)(spark, f"{work_dir}/in", work_dir=f"{work_dir}/job").collect()))
+    run()
+    _archive(spark, f"{work_dir}/in", "event_records", rows[30:] + rows[:5])  # ten and five copies
+    continued = run()
+    whole = sorted(map(repr, getattr(jobs, name)(spark, f"{work_dir}/in").collect()))
+    assert continued == whole == run() and whole
+
+
+@pytest.mark.parametrize("name, counts", [("resume_daily_counts", metrics.record_event_counts), ("resume_login_signup", metrics.record_login_signup)])
+def test_resumed_counts(spark, work_dir, name, counts):
+    from eventide import jobs
+
+    rows = _rows()
+    _tables_with_records(spark, f"{work_dir}/in", rows[:40])
+    pending = lambda rows: {tuple(r) for r in counts(make_records(spark, [r for r in rows if r[0] or r[1] >= 110])).collect()}
+    run = lambda: {tuple(r) for r in getattr(jobs, name)(spark, f"{work_dir}/in", work_dir=f"{work_dir}/job").collect()}
+    assert run() == pending(rows[:40]) == run()
+    _archive(spark, f"{work_dir}/in", "event_records", rows[40:])
+    assert run() == pending(rows)
+    ledger = LedgerTable(spark, f"{work_dir}/job/{name}/offset_ledger").current()
+    assert {r["partition"]: r["offset"] for r in ledger.collect()} == {0: 503, 1: 501, 2: 502}
