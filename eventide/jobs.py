@@ -11,30 +11,30 @@ fresh folder under the work root, ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import settings
 from eventide.functions.predicates import successful_login, successful_signup
-from eventide.operators import envelope, metrics, offsets, roster, words
+from eventide.operators import envelope, metrics, offsets, roster, users, words
 from eventide.operators.records import distinct_records, record_payload as payload_of_records, unseen_records
 from eventide.plans.event_batch import EventTables
-from eventide.plans.roster_job import RosterOutputs, quarantine_short_lines, run_roster_join
+from eventide.plans.roster_job import RosterOutputs, quarantine_short_lines, run_reconciliation, run_roster_join
 from eventide.schemas import (
+    DELIVERY_SCHEMA,
     EVENT_COUNT_KEYS,
     EVENT_COUNT_SCHEMA,
     LOGIN_SIGNUP_KEYS,
     LOGIN_SIGNUP_SCHEMA,
     RECORD_COLUMNS,
+    RECORD_KEY,
     RECORD_SCHEMA,
     REJECTED_RECORD_SCHEMA,
 )
 from eventide.session import job_dir, new_run_dir
-from eventide.sinks import BatchTable, CounterTable, LedgerTable
+from eventide.sinks import BatchTable, CounterTable, FoldedCounter, LedgerTable, SnapshotTable
 from eventide.sinks.text_export import export_dated_text
-from eventide.sources import read_line_table, read_record_stream, read_records, read_table, table_path
+from eventide.sources import read_line_table, read_record_stream, read_records, read_table, read_text_lines, table_path
 from eventide.streaming.common import drain, start_stream
 from eventide.streaming.event_job import start_event_job
 from eventide.streaming.offset_job import start_offset_job
@@ -48,6 +48,8 @@ MONTH_END = "roster_month_end"
 MONTH_DETAIL = "roster_month_detail"
 EVENT_COUNT_DAY = "event_count_day"
 LOGIN_SIGNUP_DAY = "login_signup_day"
+RECORD_DELIVERIES = "record_deliveries"
+EVENT_COUNT_DELTAS = "event_count_deltas"
 
 
 def _records(spark: SparkSession, tables_dir: str, name: str = EVENT_RECORDS) -> DataFrame:
@@ -157,6 +159,49 @@ def login_signup_upsert(spark: SparkSession, tables_dir: str, work_dir: str | No
     return table.totals()
 
 
+def counter_backfill(
+    spark: SparkSession, tables_dir: str, first_day: str = "2026-03-01", last_day: str = "2026-03-28", work_dir: str | None = None
+) -> DataFrame:
+    """Daily per-kind totals after the days of a range were counted again from the records.
+
+    The daily login and sign-up totals are repaired in the same run. What was
+    stored for these days goes; other days stay, with repeated keys added up.
+    """
+    run = job_dir(spark, "counter_backfill", work_dir)
+    records = _records(spark, tables_dir)
+    repaired = F.coalesce(F.col("event_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")), F.lit(False))
+
+    def repair(name: str, schema, keys: list[str], counts: DataFrame) -> DataFrame:
+        table = SnapshotTable(spark, f"{run}/{name}", schema)
+        measures = [F.sum(c).alias(c) for c in schema.fieldNames() if c not in keys]
+        kept = read_table(spark, tables_dir, name).where(~repaired).groupBy(*keys).agg(*measures)
+        table.replace(kept.unionByName(counts.where(repaired)))
+        return table.read()
+
+    repair(LOGIN_SIGNUP_DAY, LOGIN_SIGNUP_SCHEMA, LOGIN_SIGNUP_KEYS, metrics.record_login_signup(records))
+    return repair(EVENT_COUNT_DAY, EVENT_COUNT_SCHEMA, EVENT_COUNT_KEYS, metrics.record_event_counts(records))
+
+
+def counter_compaction(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Totals of a counter after folding the additions of all its batches into one row per key."""
+    counter = FoldedCounter(spark, f"{job_dir(spark, 'counter_compaction', work_dir)}/event_counts")
+    counter.fold(read_table(spark, tables_dir, EVENT_COUNT_DELTAS))
+    return counter.totals()
+
+
+# ---------------------------------------------------------------- users
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, which end after half an hour without an event."""
+    return users.user_sessions(_records(spark, tables_dir))
+
+
+def signup_login_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who log in on the day they signed up and on each day after it."""
+    return users.signup_login_retention(_records(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- resuming from the ledger
 
 
@@ -184,6 +229,14 @@ def offset_ledger_lookup(
     return offsets.ledger_lookup(read_table(spark, tables_dir, OFFSET_LEDGER), group, topic)
 
 
+def subscription_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The starting offsets with which every group resumes its subscriptions."""
+    archived = _records(spark, tables_dir).select("topic", "partition").unionByName(
+        _records(spark, tables_dir, LINE_RECORDS).select("topic", "partition")
+    )
+    return offsets.subscription_start_offsets(read_table(spark, tables_dir, OFFSET_LEDGER), archived)
+
+
 def _resume(spark: SparkSession, tables_dir: str, name: str, counter_of, counts_of, work_dir: str | None) -> DataFrame:
     group, topic = settings.EVENT_GROUP, settings.EVENT_TOPIC
     run = job_dir(spark, name, work_dir)
@@ -287,6 +340,26 @@ def stream_resume_from_offsets(spark: SparkSession, tables_dir: str, work_dir: s
     return table.read().select(*RECORD_COLUMNS)
 
 
+def cross_batch_copy_removal(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The archive of a stream of deliveries: each record once, from the first delivery that holds it."""
+    run = job_dir(spark, "cross_batch_copy_removal", work_dir)
+    table = BatchTable(spark, f"{run}/records", DELIVERY_SCHEMA)
+    columns = DELIVERY_SCHEMA.fieldNames()
+
+    def append_new(records: DataFrame, batch: str) -> None:
+        first = F.min_by(F.struct(*[c for c in columns if c not in RECORD_KEY]), "delivery").alias("first")
+        new = unseen_records(records, table.without(batch)).groupBy(*RECORD_KEY).agg(first)
+        # In offset order, so that later batches can skip files by their offsets.
+        table.append(new.select(*RECORD_KEY, "first.*").sortWithinPartitions(*RECORD_KEY), batch)
+
+    path = table_path(tables_dir, RECORD_DELIVERIES)
+    stream = read_record_stream(spark, path, max_files_per_trigger=max_files, file_schema=DELIVERY_SCHEMA)
+    drain(start_stream(stream, append_new, f"{run}/_checkpoint"))
+    return table.read()
+
+
 def offset_ledger_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ledger after resuming the text feed, counting words per batch and saving positions."""
     run = job_dir(spark, "offset_ledger_job", work_dir)
@@ -375,6 +448,16 @@ def detail_append(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     return tables.details()
 
 
+def detail_by_day(
+    spark: SparkSession, tables_dir: str, first_day: str = "2026-03-08", last_day: str = "2026-03-14", work_dir: str | None = None
+) -> DataFrame:
+    """Events that happened in a range of UTC days, read from a detail table written in order of event time."""
+    tables = EventTables.at(spark, new_run_dir(spark, "detail_by_day", work_dir))
+    events = envelope.accepted_events(_records(spark, tables_dir))
+    tables.append_details(events.repartitionByRange("event_time"), EVENT_RECORDS)
+    return tables.details_between(first_day, last_day)
+
+
 # ---------------------------------------------------------------- roster
 
 
@@ -423,6 +506,21 @@ def roster_join_job(spark: SparkSession, tables_dir: str, work_dir: str | None =
     )
 
 
+def roster_reconciliation(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, text_folders: bool = False
+) -> DataFrame:
+    """Employees per month and college that both extracts list, or only one of them.
+
+    With ``text_folders`` the extracts are folders of text lines named like the tables.
+    """
+    run = new_run_dir(spark, "roster_reconciliation", work_dir)
+    month_end, detail = (
+        read_text_lines(spark, f"{tables_dir}/{name}") if text_folders else read_line_table(spark, table_path(tables_dir, name))
+        for name in (MONTH_END, MONTH_DETAIL)
+    )
+    return run_reconciliation(month_end, detail, RosterOutputs.at(spark, run), f"{run}/unmatched_employees", "roster")
+
+
 def dated_text_export(
     spark: SparkSession, tables_dir: str, run_date: str | None = None, work_dir: str | None = None
 ) -> DataFrame:

@@ -133,6 +133,23 @@ def consumer_lag(records: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def subscription_start_offsets(ledger: DataFrame, records: DataFrame) -> DataFrame:
+    """Per group and topic the document of starting offsets with which its subscription resumes.
+
+    It lists every partition that the group has a position for or that holds
+    records of the topic: a stored null reads as 0, and a partition the group has
+    never read starts at its earliest record (-2).
+    """
+    stored = ledger.select("groupid", "topic", "partition", F.coalesce("offset", F.lit(0)).cast("long").alias("start"))
+    archived = records.select("topic", "partition").distinct()
+    unread = ledger.select("groupid", "topic").distinct().join(archived, "topic").withColumn("start", F.lit(None).cast("long"))
+    starts = stored.unionByName(unread).groupBy("groupid", "topic", "partition").agg(F.coalesce(F.max("start"), F.lit(-2)).alias("start"))
+    in_order = F.array_sort(F.collect_list(F.struct("partition", "start")))
+    of_topic = F.map_from_entries(F.transform(in_order, lambda p: F.struct(p["partition"].cast("string"), p["start"])))
+    documents = starts.groupBy("groupid", "topic").agg(of_topic.alias("offsets"))
+    return documents.select("groupid", "topic", F.to_json(F.create_map("topic", "offsets")).alias("starting_offsets"))
+
+
 def ledger_upsert(ledger: DataFrame, ranges: DataFrame, group: str) -> DataFrame:
     """The ledger after saving ``ranges``: each range's row gets its exclusive end.
 

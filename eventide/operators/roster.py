@@ -79,3 +79,29 @@ def left_join(left: DataFrame, right: DataFrame) -> DataFrame:
     chunks = joined.withColumn("_start", F.explode(starts)).repartition("year_month", "team", "_start")
     size = F.least(F.lit(PAIR_CHUNK), F.col("_pairs") - F.col("_start")).cast("int")
     return chunks.select("year_month", "college", F.explode(F.array_repeat(F.lit(True), size)).alias("_pair")).drop("_pair")
+
+
+def employee_presence(month_end: DataFrame, detail: DataFrame) -> DataFrame:
+    """Each employee of a month and college once, with the decoded extracts that list them.
+
+    One carriage return at the end of the id is a line ending, not part of it;
+    rows without an id are left out.
+    """
+    both = month_end.withColumn("_end", F.lit(True)).unionByName(detail.withColumn("_end", F.lit(False)))
+    employee = F.regexp_replace("employee_id", r"\r\z", "")
+    return (
+        both.select("year_month", "college", employee.alias("employee_id"), "_end")
+        .where(F.col("employee_id") != "")
+        .groupBy("year_month", "college", "employee_id")
+        .agg(F.bool_or("_end").alias("in_month_end"), F.bool_or(~F.col("_end")).alias("in_detail"))
+    )
+
+
+def reconciliation(presence: DataFrame) -> DataFrame:
+    """Per month and college: employees in both extracts, and in only one of them."""
+    end, detail = F.col("in_month_end"), F.col("in_detail")
+    return presence.groupBy("year_month", "college").agg(
+        F.count_if(end & detail).alias("in_both"),
+        F.count_if(~detail).alias("only_month_end"),
+        F.count_if(~end).alias("only_detail"),
+    )

@@ -90,6 +90,10 @@ class EventTables:
         earlier = [table.without(batch).select(*RECORD_KEY) for table in (self.detail, self.quarantine)]
         return unseen_records(records, earlier[0].unionByName(earlier[1]))
 
+    def details_between(self, first_day: str, last_day: str) -> DataFrame:
+        """Events of the UTC days from ``first_day`` to ``last_day``; the filter skips files by their day statistics."""
+        return self.detail.read().where(F.col("event_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).select(*DETAIL_COLUMNS)
+
     def details(self) -> DataFrame:
         """The detail table with its 39 event columns."""
         return self.detail.read().select(*DETAIL_COLUMNS)

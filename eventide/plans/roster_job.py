@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from eventide import settings
 from eventide.operators import roster
@@ -20,6 +20,11 @@ REJECTED_LINE_SCHEMA = StructType(
 )
 JOINED_SCHEMA = StructType([StructField("year_month", StringType()), StructField("college", StringType())])
 
+PRESENCE_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in ("year_month", "college", "employee_id")]
+    + [StructField(c, BooleanType()) for c in ("in_month_end", "in_detail")]
+)
+
 
 @dataclass
 class RosterOutputs:
@@ -66,3 +71,15 @@ def run_roster_join(
     outputs.joined.create()
     outputs.joined.append(roster.left_join(left, right), batch)
     return outputs.joined.read()
+
+
+def run_reconciliation(month_end: DataFrame, detail: DataFrame, outputs: RosterOutputs, unmatched: str, batch: str) -> DataFrame:
+    """Compare both extracts employee by employee and count the result per month and college.
+
+    Short lines are quarantined; employees found in one extract only are written to ``unmatched``.
+    """
+    quarantine_short_lines(month_end, detail, outputs.rejected, batch)
+    presence = roster.employee_presence(roster.delimited_decode(month_end), roster.delimited_decode(detail))
+    only_one = BatchTable(month_end.sparkSession, unmatched, PRESENCE_SCHEMA)
+    only_one.append(presence.where("not (in_month_end and in_detail)"), batch)
+    return roster.reconciliation(presence)

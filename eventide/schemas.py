@@ -25,6 +25,8 @@ RECORD_SCHEMA = StructType(
         StructField("timestampType", IntegerType()),
     ]
 )
+# Archived records with the number of the folder they arrived in.
+DELIVERY_SCHEMA = StructType([StructField("delivery", LongType()), *RECORD_SCHEMA.fields])
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
 # A record is identified by its position; rows sharing it are copies.

@@ -9,6 +9,8 @@ write commits, a reader sees a batch whole or not at all.
 
 from eventide.sinks.batch_table import BatchTable
 from eventide.sinks.counter_table import CounterTable
+from eventide.sinks.folded_counter import FoldedCounter
 from eventide.sinks.ledger_table import LedgerTable
+from eventide.sinks.snapshot_table import SnapshotTable
 
-__all__ = ["BatchTable", "CounterTable", "LedgerTable"]
+__all__ = ["BatchTable", "CounterTable", "FoldedCounter", "LedgerTable", "SnapshotTable"]

@@ -10,6 +10,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 
@@ -42,6 +43,7 @@ def read_record_stream(
     *,
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
+    file_schema: StructType = RECORD_SCHEMA,
     kafka_servers: str | None = None,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
@@ -52,7 +54,7 @@ def read_record_stream(
 
     With ``kafka_servers`` the topic is subscribed with string keys and values
     kept as bytes; ``starting_offsets`` is ``latest``, ``earliest`` or the
-    per-partition JSON that ``positions.kafka_starting_offsets`` builds, and
+    per-partition JSON that ``operators.offsets.subscription_start_offsets`` builds, and
     it only applies when the query has no checkpoint yet; ``min_partitions``
     splits a large topic partition (a hot account all in one partition)
     over several tasks. Without it, new
@@ -75,7 +77,7 @@ def read_record_stream(
         return reader.load().select(*RECORD_COLUMNS)
     if path is None:
         raise ValueError("give a record folder or Kafka servers")
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(file_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.parquet(stream_path(path))

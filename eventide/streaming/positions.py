@@ -9,16 +9,13 @@ applies exactly the same cut.
 
 from __future__ import annotations
 
-import json
 from typing import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventide.operators.offsets import ORIGIN_EARLIEST, ORIGIN_LATEST
-
-# Largest number of partitions a starting-offsets document may list.
-MAX_PARTITIONS = 100_000
+from eventide.sources.records import read_record_stream
 
 
 def kept_start_positions(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -32,18 +29,12 @@ def kept_start_positions(spark: SparkSession, path: str, compute: Callable[[], D
         return spark.read.parquet(path)
 
 
-def kafka_starting_offsets(starts: DataFrame) -> str:
-    """The ``startingOffsets`` JSON of start positions (-2 earliest, -1 latest).
+def resumed_subscription(documents: DataFrame, group: str, topic: str, kafka_servers: str, **options) -> DataFrame:
+    """The topic's stream from the group's place in ``subscription_start_offsets``.
 
-    The document lists one number per partition, so its size is that of the
-    topic's partition list; it is checked before it is brought to the driver.
+    A group without positions gets new records only. A query that has a
+    checkpoint goes on from there instead.
     """
-    bounded = starts.limit(MAX_PARTITIONS + 1)
-    rows = bounded.collect()
-    if len(rows) > MAX_PARTITIONS:
-        raise ValueError("too many partitions for a starting-offsets document")
-    doc: dict[str, dict[str, int]] = {}
-    for r in rows:
-        value = {ORIGIN_EARLIEST: -2, ORIGIN_LATEST: -1}.get(r["origin"], r["start_offset"])
-        doc.setdefault(r["topic"], {})[str(r["partition"])] = int(value)
-    return json.dumps(doc)
+    own = documents.where((F.col("groupid") == group) & (F.col("topic") == topic)).first()
+    start = own.starting_offsets if own else "latest"
+    return read_record_stream(documents.sparkSession, topic=topic, kafka_servers=kafka_servers, starting_offsets=start, **options)

@@ -71,13 +71,14 @@ def test_start_positions_and_resume(spark):
     assert lag == {0: (10, 2), 1: (None, 0), 2: (8, 1), 3: (21, 1)}
 
 
-def test_kafka_starting_offsets_document(spark):
-    import json
-
-    from eventide.streaming.positions import kafka_starting_offsets
-
-    starts = spark.createDataFrame(
-        [("t", 0, 5, "ledger"), ("t", 1, 3, "earliest"), ("t", 2, 9, "latest")],
-        "topic string, partition int, start_offset long, origin string",
-    )
-    assert json.loads(kafka_starting_offsets(starts)) == {"t": {"0": 5, "1": -2, "2": -1}}
+def test_subscription_start_offsets(spark, monkeypatch):
+    from eventide.streaming import positions
+
+    ledger = spark.createDataFrame([("t", 10, "g", 5), ("t", 2, "g", None), ("gone", 0, "g", 7)], "topic string, partition int, groupid string, offset long")
+    records = make_records(spark, [(2, 9, "x"), (3, 1, "x")], topic="t")
+    documents = offsets.subscription_start_offsets(ledger, records)
+    got = {r["topic"]: r["starting_offsets"] for r in documents.collect()}
+    assert got == {"t": '{"t":{"2":0,"3":-2,"10":5}}', "gone": '{"gone":{"0":7}}'}
+    monkeypatch.setattr(positions, "read_record_stream", lambda spark, **options: options)
+    start = lambda group: positions.resumed_subscription(documents, group, "t", "broker:9092")["starting_offsets"]
+    assert (start("g"), start("new")) == (got["t"], "latest")
