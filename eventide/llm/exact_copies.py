@@ -8,7 +8,7 @@ have their whole text hashed.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.storage import stored
+from eventide.llm.storage import numbered, stored
 from eventide.sources.tables import read_table
 
 ASCII_SPACE = " \t\n\x0b\f\r"
@@ -20,19 +20,17 @@ def without_space(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), ASCII_SPACE, "")
 
 
-def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, keep_id, group_size, kept.
+def copies_by_row(rows: DataFrame) -> DataFrame:
+    """row, doc_id, keep_id, group_size and kept of ``rows`` (row, doc_id, text), which ``row`` tells apart.
 
-    Of equal texts the one with the most characters (white space included)
-    stays, then the one with the smallest id. Null and blank texts are equal to
-    the empty text. Other columns are ignored, whatever their names. Ids are
-    expected to be unique; rows that repeat an id share one decision. A null id
-    is an id like any other, and loses ties. An empty table gives an empty result.
+    One row of each group of equal texts is kept: the one with the most characters
+    (white space included), then the one with the smallest id, where null comes
+    last, then the one with the smallest number.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     bare = without_space(F.col("text"))
     outlines = stored(
-        docs.select(
+        rows.select(
+            "row",
             "doc_id",
             F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
             F.char_length(bare).alias("n_bare"),
@@ -46,9 +44,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         shared = survivors.groupBy(key).count().where("count > 1")
         survivors = survivors.join(shared, key, "left_semi")
 
-    ids = survivors.select(F.col("doc_id").alias("id")).distinct()
     hashed = stored(
-        docs.join(ids.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select(
+        rows.join(survivors.select("row").hint("shuffle_hash"), "row", "left_semi").select(
+            "row",
             "doc_id",
             F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
             F.sha2(bare, 256).alias("digest"),
@@ -56,23 +54,33 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "hashed",
     )
     groups = hashed.groupBy("digest").agg(
-        F.max(F.struct("n_chars", (-F.col("doc_id")).alias("rank"), "doc_id")).alias("best"),
+        F.min(F.struct((-F.col("n_chars")).alias("rank"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("best"),
         F.count("*").alias("group_size"),
     )
-    decided = (
-        hashed.join(groups.where("group_size > 1"), "digest")
-        .select(F.col("doc_id").alias("id"), F.col("best.doc_id").alias("keep_id"), "group_size")
-        .dropDuplicates(["id"])
-    )
+    decided = hashed.join(groups.where("group_size > 1"), "digest").select("row", "best", "group_size")
     alone = F.col("group_size").isNull()
-    return outlines.join(decided, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+    return outlines.join(decided, "row", "left").select(
+        "row",
         "doc_id",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (alone | F.col("keep_id").eqNullSafe(F.col("doc_id"))).alias("kept"),
+        (alone | (F.col("best.row") == F.col("row"))).alias("kept"),
     )
 
 
+def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: doc_id, keep_id, group_size, kept.
+
+    Of equal texts the one with the most characters (white space included)
+    stays, then the one with the smallest id. Null and blank texts are equal to
+    the empty text. Other columns are ignored, whatever their names. Rows with a
+    null or repeated id are documents of their own; a null id loses ties. An
+    empty table gives an empty result.
+    """
+    rows = numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
+    return copies_by_row(rows.select("row", "doc.*")).drop("row")
+
+
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which copy of each document stays, with the hash of its text without white space."""
     docs = read_table(spark, tables_dir, "documents")

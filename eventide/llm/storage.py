@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared work folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventide.session import new_run_dir
 
@@ -14,3 +15,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored as ``row``, a number that no other row has, and ``doc``, all columns of the row.
+
+    Rows can then be told apart whatever their ids: missing, repeated or neither.
+    The numbers are written once, so every later read finds the same ones.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
