@@ -157,14 +157,19 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, learn: Column, max_r
     return fit_additive_model(np.array([r[2] for r in rows]).reshape(-1, len(FEATURES)), np.array([r[1] for r in rows], float))
 
 
-def quality_scores(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``docs`` with a column quality_score, the probability that a text is good; null texts count as empty."""
+def quality_score(text: Column, model: AdditiveModel) -> Column:
+    """The probability that a text is good; null counts as empty."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.array([text_features(t) for t in texts]).reshape(-1, len(FEATURES))))
 
-    return docs.withColumn("quality_score", score(F.col("text")))
+    return score(text)
+
+
+def quality_scores(docs: DataFrame, model: AdditiveModel) -> DataFrame:
+    """``docs`` with a column quality_score, the probability that a text is good; null texts count as empty."""
+    return docs.withColumn("quality_score", quality_score(F.col("text"), model))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
