@@ -20,8 +20,8 @@ def without_space(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), ASCII_SPACE, "")
 
 
-def copies_by_row(rows: DataFrame) -> DataFrame:
-    """row, doc_id, keep_id, group_size and kept of ``rows`` (row, doc_id, text), which ``row`` tells apart.
+def copies_by_row(rows: DataFrame, *carried: str) -> DataFrame:
+    """row, doc_id, keep_id, group_size, kept and the columns ``carried`` of ``rows``, which ``row`` tells apart.
 
     One row of each group of equal texts is kept: the one with the most characters
     (white space included), then the one with the smallest id, where null comes
@@ -35,6 +35,7 @@ def copies_by_row(rows: DataFrame) -> DataFrame:
             F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
             F.char_length(bare).alias("n_bare"),
             F.xxhash64(F.substring(bare, 1, HEAD_CHARS)).alias("head"),
+            *carried,
         ),
         "outlines",
     )
@@ -65,6 +66,7 @@ def copies_by_row(rows: DataFrame) -> DataFrame:
         F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         (alone | (F.col("best.row") == F.col("row"))).alias("kept"),
+        *carried,
     )
 
 
@@ -84,5 +86,5 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which copy of each document stays, with the hash of its text without white space."""
     docs = read_table(spark, tables_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(without_space(F.col("text")), 256).alias("text_sha256"))
-    return exact_copies(docs).join(digests, "doc_id")
+    rows = numbered(docs.select("doc_id", "text", F.sha2(without_space(F.col("text")), 256).alias("text_sha256")))
+    return copies_by_row(rows.select("row", "doc.*"), "text_sha256").drop("row")

@@ -34,3 +34,15 @@ def test_documents(spark, data_root):
         assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in got} == expected(rows)
         digests = {i: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]", "", t or "").encode()).hexdigest() for i, t in rows}
         assert {r.doc_id: r.text_sha256 for r in got} == digests and len(got) == len(rows)
+
+
+def test_one_row_per_document(spark, tmp_path):
+    rows = [(None, "a"), (None, "a "), (None, "b"), (3, "a"), (4, "c"), (4, "c"), (4, "d")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    digest = {hashlib.sha256(t.encode()).hexdigest(): t for t in "abcd"}
+    got = [(r.doc_id, digest[r.text_sha256], r.keep_id, r.group_size, r.kept) for r in document_copies(spark, str(tmp_path)).collect()]
+    want = [
+        (None, "a", None, 3, True), (None, "a", None, 3, False), (3, "a", None, 3, False), (None, "b", None, 1, True),
+        (4, "c", 4, 2, True), (4, "c", 4, 2, False), (4, "d", 4, 1, True),
+    ]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
