@@ -166,6 +166,7 @@ def counter_backfill(
 
     The daily login and sign-up totals are repaired in the same run. What was
     stored for these days goes; other days stay, with repeated keys added up.
+    A later call with the same ``work_dir`` repairs the table that the last one left.
     """
     run = job_dir(spark, "counter_backfill", work_dir)
     records = _records(spark, tables_dir)
@@ -174,7 +175,8 @@ def counter_backfill(
     def repair(name: str, schema, keys: list[str], counts: DataFrame) -> DataFrame:
         table = SnapshotTable(spark, f"{run}/{name}", schema)
         measures = [F.sum(c).alias(c) for c in schema.fieldNames() if c not in keys]
-        kept = read_table(spark, tables_dir, name).where(~repaired).groupBy(*keys).agg(*measures)
+        current = table.read() if table.written() else read_table(spark, tables_dir, name)
+        kept = current.where(~repaired).groupBy(*keys).agg(*measures)
         table.replace(kept.unionByName(counts.where(repaired)))
         return table.read()
 

@@ -22,6 +22,10 @@ class SnapshotTable:
     def _latest(self) -> str | None:
         return self._versions.read(with_batch=True).agg(F.max(BATCH_COLUMN)).first()[0]
 
+    def written(self) -> bool:
+        """Whether there is a version to read."""
+        return self._latest() is not None
+
     def replace(self, rows: DataFrame) -> None:
         number = int((self._latest() or "version-0").rpartition("-")[2]) + 1
         self._versions.append(rows, f"version-{number:09d}")
