@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from eventide import settings
 from eventide.functions.predicates import successful_login, successful_signup
 from eventide.operators import envelope, metrics, offsets, roster, users, words
-from eventide.operators.records import distinct_records, record_payload as payload_of_records, unseen_records
+from eventide.operators.records import record_payload as payload_of_records
 from eventide.plans.event_batch import EventTables
+from eventide.plans.record_archive import archive_records
 from eventide.plans.roster_job import RosterOutputs, quarantine_short_lines, run_reconciliation, run_roster_join
 from eventide.schemas import (
     DELIVERY_SCHEMA,
@@ -26,13 +27,11 @@ from eventide.schemas import (
     EVENT_COUNT_SCHEMA,
     LOGIN_SIGNUP_KEYS,
     LOGIN_SIGNUP_SCHEMA,
-    RECORD_COLUMNS,
     RECORD_KEY,
     RECORD_SCHEMA,
-    REJECTED_RECORD_SCHEMA,
 )
 from eventide.session import job_dir, new_run_dir
-from eventide.sinks import BatchTable, CounterTable, FoldedCounter, LedgerTable, SnapshotTable
+from eventide.sinks import Change, CounterTable, FoldedCounter, LedgerTable, SnapshotTable, Table, TableSet
 from eventide.sinks.text_export import export_dated_text
 from eventide.sources import read_line_table, read_record_stream, read_records, read_table, read_text_lines, table_path
 from eventide.streaming.common import drain, start_stream
@@ -133,28 +132,26 @@ def batch_preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataF
     return ordered.limit(rows)
 
 
-def _event_counter(spark: SparkSession, run: str, tables_dir: str) -> CounterTable:
-    table = CounterTable(spark, f"{run}/event_count_day", EVENT_COUNT_SCHEMA, EVENT_COUNT_KEYS)
+def _event_counter(spark: SparkSession, tables: TableSet, tables_dir: str) -> CounterTable:
+    table = CounterTable(spark, "event_count_day", EVENT_COUNT_SCHEMA, EVENT_COUNT_KEYS, within=tables)
     return table.create(read_table(spark, tables_dir, EVENT_COUNT_DAY))
 
 
-def _login_counter(spark: SparkSession, run: str, tables_dir: str) -> CounterTable:
-    table = CounterTable(spark, f"{run}/login_signup_day", LOGIN_SIGNUP_SCHEMA, LOGIN_SIGNUP_KEYS)
+def _login_counter(spark: SparkSession, tables: TableSet, tables_dir: str) -> CounterTable:
+    table = CounterTable(spark, "login_signup_day", LOGIN_SIGNUP_SCHEMA, LOGIN_SIGNUP_KEYS, within=tables)
     return table.create(read_table(spark, tables_dir, LOGIN_SIGNUP_DAY))
 
 
 def event_count_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stored daily per-kind totals after adding the whole record archive as one batch."""
-    run = new_run_dir(spark, "event_count_upsert", work_dir)
-    table = _event_counter(spark, run, tables_dir)
+    table = _event_counter(spark, TableSet(spark, new_run_dir(spark, "event_count_upsert", work_dir)), tables_dir)
     table.add(metrics.record_event_counts(_records(spark, tables_dir)), EVENT_RECORDS)
     return table.totals()
 
 
 def login_signup_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stored daily login and sign-up totals after adding the whole archive as one batch."""
-    run = new_run_dir(spark, "login_signup_upsert", work_dir)
-    table = _login_counter(spark, run, tables_dir)
+    table = _login_counter(spark, TableSet(spark, new_run_dir(spark, "login_signup_upsert", work_dir)), tables_dir)
     table.add(metrics.record_login_signup(_records(spark, tables_dir)), EVENT_RECORDS)
     return table.totals()
 
@@ -241,17 +238,19 @@ def subscription_start_offsets(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _resume(spark: SparkSession, tables_dir: str, name: str, counter_of, counts_of, work_dir: str | None) -> DataFrame:
     group, topic = settings.EVENT_GROUP, settings.EVENT_TOPIC
-    run = job_dir(spark, name, work_dir)
-    ledger = LedgerTable(spark, f"{run}/offset_ledger").create(read_table(spark, tables_dir, OFFSET_LEDGER))
-    counter = counter_of(spark, run, tables_dir)
+    tables = TableSet(spark, job_dir(spark, name, work_dir))
+    ledger = LedgerTable(spark, "offset_ledger", within=tables).create(read_table(spark, tables_dir, OFFSET_LEDGER))
+    counter = counter_of(spark, tables, tables_dir)
     records = _records(spark, tables_dir)
     starts = offsets.start_positions(records, ledger.current(), group, topic)
     pending = offsets.from_start_positions(records.where(F.col("topic") == topic), starts)
-    # Positions are saved only after the counts are merged. A run that broke off in between
-    # left its number free, so the next one replaces its counts.
-    batch = f"resume-{ledger.next_run():06d}"
-    counter.add(counts_of(pending), batch)
-    ledger.save(offsets.batch_offset_ranges(pending), group, batch)
+
+    def count(change: Change) -> None:
+        counter.merge(counts_of(pending), change)
+        ledger.merge(offsets.batch_offset_ranges(pending), group, f"resume-{change.base.number}", change)
+
+    # Counts and positions appear together, so a run that broke off has counted nothing.
+    tables.apply(None, count)
     return counter.totals()
 
 
@@ -296,9 +295,18 @@ def batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def _archive_into(table: BatchTable):
-    """A batch handler that appends the records ``table`` does not have yet, each once."""
-    return lambda records, batch: table.append(distinct_records(unseen_records(records, table.without(batch))), batch)
+def _record_archive(spark: SparkSession, run: str, schema=RECORD_SCHEMA) -> Table:
+    return Table(TableSet(spark, f"{run}/archive"), "records", schema)
+
+
+def _archive_stream(stream: DataFrame, table: Table, checkpoint: str, **how) -> DataFrame:
+    """Take all that the stream has now into ``table``, each record once."""
+
+    def handle(records: DataFrame, batch: str) -> None:
+        archive_records(records, table, batch, **how)
+
+    drain(start_stream(stream, handle, checkpoint, upkeep=lambda: table.merge_small_parts(RECORD_KEY)))
+    return table.read()
 
 
 def _resumed_stream(spark: SparkSession, tables_dir: str, run: str, name: str, group: str, topic: str) -> DataFrame:
@@ -322,24 +330,20 @@ def record_stream_read(
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
     run = job_dir(spark, "record_stream_read", work_dir)
-    table = BatchTable(spark, f"{run}/records", RECORD_SCHEMA).create()
     stream = _record_stream(spark, tables_dir, EVENT_RECORDS, settings.EVENT_TOPIC)
     if starting == "latest":
         starts = kept_start_positions(
             spark, f"{run}/start_positions", lambda: offsets.end_positions(_records(spark, tables_dir), settings.EVENT_TOPIC)
         )
         stream = offsets.from_start_positions(stream, starts)
-    drain(start_stream(stream, _archive_into(table), f"{run}/_checkpoint"))
-    return table.read().select(*RECORD_COLUMNS)
+    return _archive_stream(stream, _record_archive(spark, run), f"{run}/_checkpoint")
 
 
 def stream_resume_from_offsets(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Text-feed records at or after the group's stored positions, read as a stream."""
     run = job_dir(spark, "stream_resume_from_offsets", work_dir)
-    table = BatchTable(spark, f"{run}/records", RECORD_SCHEMA).create()
     stream = _resumed_stream(spark, tables_dir, run, LINE_RECORDS, settings.TEXT_GROUP, settings.TEXT_TOPIC)
-    drain(start_stream(stream, _archive_into(table), f"{run}/_checkpoint"))
-    return table.read().select(*RECORD_COLUMNS)
+    return _archive_stream(stream, _record_archive(spark, run), f"{run}/_checkpoint")
 
 
 def cross_batch_copy_removal(
@@ -347,19 +351,14 @@ def cross_batch_copy_removal(
 ) -> DataFrame:
     """The archive of a stream of deliveries: each record once, from the first delivery that holds it."""
     run = job_dir(spark, "cross_batch_copy_removal", work_dir)
-    table = BatchTable(spark, f"{run}/records", DELIVERY_SCHEMA)
-    columns = DELIVERY_SCHEMA.fieldNames()
+    others = [c for c in DELIVERY_SCHEMA.fieldNames() if c not in RECORD_KEY]
 
-    def append_new(records: DataFrame, batch: str) -> None:
-        first = F.min_by(F.struct(*[c for c in columns if c not in RECORD_KEY]), "delivery").alias("first")
-        new = unseen_records(records, table.without(batch)).groupBy(*RECORD_KEY).agg(first)
-        # In offset order, so that later batches can skip files by their offsets.
-        table.append(new.select(*RECORD_KEY, "first.*").sortWithinPartitions(*RECORD_KEY), batch)
+    def from_first_delivery(records: DataFrame) -> DataFrame:
+        return records.groupBy(*RECORD_KEY).agg(F.min_by(F.struct(*others), "delivery").alias("first")).select(*RECORD_KEY, "first.*")
 
     path = table_path(tables_dir, RECORD_DELIVERIES)
     stream = read_record_stream(spark, path, max_files_per_trigger=max_files, file_schema=DELIVERY_SCHEMA)
-    drain(start_stream(stream, append_new, f"{run}/_checkpoint"))
-    return table.read()
+    return _archive_stream(stream, _record_archive(spark, run, DELIVERY_SCHEMA), f"{run}/_checkpoint", once=from_first_delivery)
 
 
 def offset_ledger_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -382,19 +381,16 @@ def stream_batch_word_count(spark: SparkSession, tables_dir: str, work_dir: str
     return table.read(with_batch=True).withColumnRenamed("ingest_batch", "batch").select("batch", "word", "count")
 
 
-def _event_stream_into(spark: SparkSession, tables_dir: str, run: str, handler) -> None:
-    stream = _record_stream(spark, tables_dir, EVENT_RECORDS, settings.EVENT_TOPIC)
-    drain(start_stream(stream, handler, f"{run}/_checkpoint", trigger=settings.EVENT_TRIGGER))
-
-
-def _run_event_job(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None, max_files: int | None = None) -> EventTables:
+def _run_event_job(
+    spark: SparkSession, tables_dir: str, name: str, work_dir: str | None, max_files: int | None = None, counters: bool = True
+) -> EventTables:
     run = job_dir(spark, name, work_dir)
-    tables = EventTables.at(spark, run).create(
-        read_table(spark, tables_dir, EVENT_COUNT_DAY), read_table(spark, tables_dir, LOGIN_SIGNUP_DAY)
-    )
+    tables = EventTables.at(spark, run)
+    if counters:
+        tables.create(read_table(spark, tables_dir, EVENT_COUNT_DAY), read_table(spark, tables_dir, LOGIN_SIGNUP_DAY))
     path = table_path(tables_dir, EVENT_RECORDS)
     stream = read_record_stream(spark, path, topic=settings.EVENT_TOPIC, max_files_per_trigger=max_files)
-    drain(start_event_job(stream, tables, f"{run}/_checkpoint"))
+    drain(start_event_job(stream, tables, f"{run}/_checkpoint", counters=counters))
     return tables
 
 
@@ -410,24 +406,12 @@ def stream_cumulative_login_signup(spark: SparkSession, tables_dir: str, work_di
 
 def stream_detail_append(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The detail table after appending the accepted events of every micro-batch."""
-    run = job_dir(spark, "stream_detail_append", work_dir)
-    tables = EventTables.at(spark, run)
-    tables.detail.create()
-    _event_stream_into(
-        spark,
-        tables_dir,
-        run,
-        lambda df, b: tables.append_details(envelope.accepted_events(tables.unseen(df, b)), b),
-    )
-    return tables.details()
+    return _run_event_job(spark, tables_dir, "stream_detail_append", work_dir, counters=False).details()
 
 
 def stream_bad_records(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The quarantine after the event stream: every undecodable record with its reason."""
-    run = job_dir(spark, "stream_bad_records", work_dir)
-    table = BatchTable(spark, f"{run}/event_quarantine", REJECTED_RECORD_SCHEMA).create()
-    _event_stream_into(spark, tables_dir, run, lambda df, b: table.append(envelope.rejected_records(unseen_records(df, table.without(b))), b))
-    return table.read()
+    return _run_event_job(spark, tables_dir, "stream_bad_records", work_dir, counters=False).quarantine.read()
 
 
 def realtime_event_job(
@@ -443,10 +427,9 @@ def realtime_event_job(
 
 def detail_append(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The detail table after appending the whole archive as one batch to an empty table."""
-    run = new_run_dir(spark, "detail_append", work_dir)
-    tables = EventTables.at(spark, run)
-    tables.detail.create()
-    tables.append_details(envelope.accepted_events(_records(spark, tables_dir)), EVENT_RECORDS)
+    tables = EventTables.at(spark, new_run_dir(spark, "detail_append", work_dir))
+    events = envelope.accepted_events(_records(spark, tables_dir))
+    tables.store.apply(EVENT_RECORDS, lambda change: tables.append_details(events, change))
     return tables.details()
 
 
@@ -455,8 +438,8 @@ def detail_by_day(
 ) -> DataFrame:
     """Events that happened in a range of UTC days, read from a detail table written in order of event time."""
     tables = EventTables.at(spark, new_run_dir(spark, "detail_by_day", work_dir))
-    events = envelope.accepted_events(_records(spark, tables_dir))
-    tables.append_details(events.repartitionByRange("event_time"), EVENT_RECORDS)
+    events = envelope.accepted_events(_records(spark, tables_dir)).repartitionByRange("event_time")
+    tables.store.apply(EVENT_RECORDS, lambda change: tables.append_details(events, change))
     return tables.details_between(first_day, last_day)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,24 +24,6 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def unseen_records(records: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The records whose position is not in ``earlier``, the stored positions of previous batches.
-
-    Nothing is remembered besides the stored tables. One offset range per
-    partition reaches their scan, so a batch that continues where the last one
-    ended skips all stored files by their statistics.
-    """
-    spans = records.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
-    ranges = [
-        (F.col("topic") == s.topic) & (F.col("partition") == s.partition) & F.col("offset").between(s.first, s.last)
-        for s in spans.collect()
-    ]
-    if not ranges:
-        return records
-    overlap = earlier.select(*RECORD_KEY).where(reduce(lambda a, b: a | b, ranges))
-    return records.join(overlap, RECORD_KEY, "left_anti").select(*records.columns)
-
-
 def record_payload(records: DataFrame) -> DataFrame:
     """Each record's value as UTF-8 text; key and metadata dropped, equal payloads kept."""
     return distinct_records(records.select(*RECORD_KEY, "value")).select(

@@ -1,27 +1,26 @@
-"""The event job's work on one batch: decode once, then feed every sink.
+"""The event job's work on one batch: decode once, then feed every table.
 
 The same function serves a one-off batch job and each micro-batch of the
 streaming job. The batch is decoded once and kept (memory, spilling to
-disk) while four writes read it; a lost executor only means its cached
-blocks are recomputed from the batch's source. Every sink write carries the
-batch identity, so re-running a batch after a failure replaces its earlier
-partial output instead of adding to it.
+disk) while its tables are written side by side; a lost executor only means its
+cached blocks are recomputed from the batch's source. All tables show the batch at
+the same moment, so a batch that broke off has left nothing behind.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from eventide.functions.dates import utc_date
 from eventide.operators.envelope import decode_distinct_records
 from eventide.operators.metrics import daily_event_counts, daily_login_signup
-from eventide.operators.records import unseen_records
 from eventide.schemas import (
     DETAIL_COLUMNS,
     DETAIL_SCHEMA,
@@ -33,62 +32,66 @@ from eventide.schemas import (
     RECORD_SCHEMA,
     REJECTED_RECORD_SCHEMA,
 )
-from eventide.sinks import BatchTable, CounterTable
+from eventide.sinks import Change, CounterTable, LedgerTable, Table, TableSet
+from eventide.sinks.table_set import spans_of, within
 
 # The detail table also keeps each event's record position, so a row can be
 # traced back to the message it came from, and its UTC day.
 DETAIL_TABLE_SCHEMA = StructType(
     [RECORD_SCHEMA[c] for c in RECORD_KEY] + DETAIL_SCHEMA.fields + [StructField("event_date", DateType())]
 )
+DETAIL_ORDER = ["event_date", *RECORD_KEY]
+
+
+def run_side_by_side(tasks: list[Callable[[], None]]) -> None:
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        for done in [pool.submit(task) for task in tasks]:
+            done.result()
 
 
 @dataclass
 class EventTables:
-    """The four outputs of the event job under one folder.
+    """The outputs of the event job under one folder, changed together.
 
-    The detail table is partitioned by batch only: a micro-batch of late
-    events would otherwise scatter small files over many day folders. Rows
-    are sorted by their UTC event date within each file, so Parquet
-    statistics still let a reader skip what is outside the days it asks
-    for. The quarantine keeps each rejected record with its reason.
+    Detail rows are sorted by their UTC event date within each file, so Parquet
+    statistics let a reader skip what is outside the days it asks for; folders
+    per day would scatter the late events of a micro-batch over many small files.
     """
 
-    detail: BatchTable
-    quarantine: BatchTable
+    store: TableSet
+    detail: Table
+    quarantine: Table
     event_counts: CounterTable
     login_signup: CounterTable
+    ledger: LedgerTable
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "EventTables":
+        store = TableSet(spark, root)
         return cls(
-            detail=BatchTable(spark, f"{root}/event_detail", DETAIL_TABLE_SCHEMA),
-            quarantine=BatchTable(spark, f"{root}/event_quarantine", REJECTED_RECORD_SCHEMA),
-            event_counts=CounterTable(spark, f"{root}/event_count_day", EVENT_COUNT_SCHEMA, EVENT_COUNT_KEYS),
-            login_signup=CounterTable(spark, f"{root}/login_signup_day", LOGIN_SIGNUP_SCHEMA, LOGIN_SIGNUP_KEYS),
+            store=store,
+            detail=Table(store, "event_detail", DETAIL_TABLE_SCHEMA),
+            quarantine=Table(store, "event_quarantine", REJECTED_RECORD_SCHEMA),
+            event_counts=CounterTable(spark, "event_count_day", EVENT_COUNT_SCHEMA, EVENT_COUNT_KEYS, within=store),
+            login_signup=CounterTable(spark, "login_signup_day", LOGIN_SIGNUP_SCHEMA, LOGIN_SIGNUP_KEYS, within=store),
+            ledger=LedgerTable(spark, "offset_ledger", within=store),
         )
 
-    def create(self, event_count_seed: DataFrame | None = None, login_signup_seed: DataFrame | None = None) -> "EventTables":
-        """Create the tables; the counters may start from stored totals (written side by side)."""
-        self.detail.create()
-        self.quarantine.create()
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            seeded = [
-                pool.submit(self.event_counts.create, event_count_seed),
-                pool.submit(self.login_signup.create, login_signup_seed),
-            ]
-            for done in seeded:
-                done.result()
+    def create(
+        self, event_count_seed: DataFrame | None = None, login_signup_seed: DataFrame | None = None, ledger_seed: DataFrame | None = None
+    ) -> "EventTables":
+        """The counters and the ledger may start from stored rows; tables that are written already stay as they are."""
+        run_side_by_side([
+            lambda: self.event_counts.create(event_count_seed),
+            lambda: self.login_signup.create(login_signup_seed),
+            lambda: self.ledger.create(ledger_seed),
+        ])
         return self
 
-    def append_details(self, events: DataFrame, batch: str) -> None:
-        """Append accepted events (record key and the 39 columns) to the detail table as batch ``batch``."""
+    def append_details(self, events: DataFrame, change: Change, count: int | None = None, spans=()) -> None:
+        """Append accepted events (record key and the 39 columns) to the detail table."""
         dated = events.select(*RECORD_KEY, *DETAIL_COLUMNS).withColumn("event_date", utc_date(F.col("event_time")))
-        self.detail.append(dated.sortWithinPartitions("event_date"), batch)
-
-    def unseen(self, records: DataFrame, batch: str) -> DataFrame:
-        """``records`` without those that another batch has brought, whether accepted or rejected."""
-        earlier = [table.without(batch).select(*RECORD_KEY) for table in (self.detail, self.quarantine)]
-        return unseen_records(records, earlier[0].unionByName(earlier[1]))
+        change.append(self.detail, dated.sortWithinPartitions("event_date"), count, spans)
 
     def details_between(self, first_day: str, last_day: str) -> DataFrame:
         """Events of the UTC days from ``first_day`` to ``last_day``; the filter skips files by their day statistics."""
@@ -98,27 +101,75 @@ class EventTables:
         """The detail table with its 39 event columns."""
         return self.detail.read().select(*DETAIL_COLUMNS)
 
+    def merge_small_parts(self, at_least: int = 64) -> None:
+        """Merge the small files that batches leave behind; readers and new batches go on meanwhile."""
+        self.detail.merge_small_parts(DETAIL_ORDER, at_least)
+        self.quarantine.merge_small_parts(RECORD_KEY, at_least)
 
-def process_event_batch(records: DataFrame, tables: EventTables, batch: str) -> None:
-    """Decode ``records`` once and apply them to all four outputs as batch ``batch``.
 
-    Copies of records that other batches have brought are left out.
+def without_stored(records: DataFrame, spans, *tables: Table) -> DataFrame | None:
+    """``records`` without those that ``tables`` hold, or None if they can't hold any.
+
+    ``spans`` cover the records. Only files whose spans meet them are opened, so
+    records that continue where the last batch ended cost nothing here.
+    """
+    near = [(table, parts) for table in tables if (parts := table.near(spans))]
+    if not near:
+        return None
+    for table, parts in near:
+        stored = table.read(parts).select(*RECORD_KEY).where(within(spans))
+        records = records.join(stored, RECORD_KEY, "left_anti")
+    return records
+
+
+def _partitions(decoded: DataFrame) -> list[Row]:
+    """One row per topic partition: first and last offset, accepted and rejected records."""
+    accepted = F.count_if(F.col("reason").isNull()).alias("accepted")
+    rejected = F.count_if(F.col("reason").isNotNull()).alias("rejected")
+    return decoded.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"), accepted, rejected).collect()
+
+
+def process_event_batch(
+    records: DataFrame, tables: EventTables, batch: str, counters: bool = True, group: str | None = None
+) -> None:
+    """Decode ``records`` once and apply them to all tables as batch ``batch``.
+
+    Copies of records that the tables hold, and a batch that they hold, are left
+    out. ``counters`` can be switched off. With ``group`` the end positions are saved
+    in the ledger, at the moment at which all tables show the batch.
     """
-    decoded = decode_distinct_records(tables.unseen(records, batch), with_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
+    tables.store.apply(batch, lambda change: _apply_records(records, tables, change, counters, group))
+
+
+def _apply_records(records: DataFrame, tables: EventTables, change: Change, counters: bool, group: str | None) -> None:
+    spark = records.sparkSession
+    decoded = decode_distinct_records(records, with_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [decoded]
     try:
-        # Fill the cache once; the four writes then read only the cache and run side by side.
-        if decoded.count() == 0:
+        found = _partitions(decoded)  # fills the cache, from which all writes read
+        new = without_stored(decoded, spans_of(found), tables.detail, tables.quarantine)
+        if new is not None:
+            decoded = new.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.append(decoded)
+            found = _partitions(decoded)
+        if not found:
             return
-        rejected = decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "payload", "reason")
+        spans = spans_of(found)
+        n_accepted, n_rejected = sum(r.accepted for r in found), sum(r.rejected for r in found)
         accepted = decoded.where(F.col("reason").isNull()).select(*RECORD_KEY, *DETAIL_COLUMNS)
-        writes = [
-            lambda: tables.quarantine.append(rejected, batch),
-            lambda: tables.append_details(accepted, batch),
-            lambda: tables.event_counts.add(daily_event_counts(accepted), batch),
-            lambda: tables.login_signup.add(daily_login_signup(accepted), batch),
-        ]
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            for done in [pool.submit(w) for w in writes]:
-                done.result()
+        rejected = decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "payload", "reason")
+        writes = []
+        if n_accepted:
+            writes.append(lambda: tables.append_details(accepted, change, n_accepted, spans))
+        if n_rejected:
+            writes.append(lambda: change.append(tables.quarantine, rejected.sortWithinPartitions(*RECORD_KEY), n_rejected, spans))
+        if counters and n_accepted:
+            writes.append(lambda: tables.event_counts.merge(daily_event_counts(accepted), change))
+            writes.append(lambda: tables.login_signup.merge(daily_login_signup(accepted), change))
+        if group:
+            ends = spark.createDataFrame([(r.topic, r.partition, r.last + 1) for r in found], "topic string, partition int, until_offset long")
+            writes.append(lambda: tables.ledger.merge(ends, group, change.stream, change))
+        run_side_by_side(writes)
     finally:
-        decoded.unpersist()
+        for df in kept:
+            df.unpersist()

@@ -1,10 +1,9 @@
 """Tables that micro-batches and batch jobs write into, each write idempotent.
 
-Every write is tagged with a batch identity and lands in its own
-``ingest_batch=`` folder through dynamic partition overwrite. Writing the
-same batch again replaces that folder instead of adding to it, so a retried
-micro-batch is applied once; and since a folder appears by rename when the
-write commits, a reader sees a batch whole or not at all.
+Tables that belong together form a ``TableSet``: a batch changes all of them at once
+and only once. ``BatchTable`` is for outputs that are written batch by batch and
+never looked up again: each batch has its own ``ingest_batch=`` folder, which a
+repeat replaces.
 """
 
 from eventide.sinks.batch_table import BatchTable
@@ -12,5 +11,6 @@ from eventide.sinks.counter_table import CounterTable
 from eventide.sinks.folded_counter import FoldedCounter
 from eventide.sinks.ledger_table import LedgerTable
 from eventide.sinks.snapshot_table import SnapshotTable
+from eventide.sinks.table_set import Change, Table, TableSet
 
-__all__ = ["BatchTable", "CounterTable", "FoldedCounter", "LedgerTable", "SnapshotTable"]
+__all__ = ["BatchTable", "Change", "CounterTable", "FoldedCounter", "LedgerTable", "SnapshotTable", "Table", "TableSet"]

@@ -3,33 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventide.sinks.batch_table import BATCH_COLUMN, BatchTable
+from eventide.sinks.table_set import Table, TableSet
 
 
 class SnapshotTable:
-    """Readers see the latest version, which appears at once when its write commits.
-
-    Earlier versions stay until someone removes their folders, so a reader that
-    began with one can finish. One writer at a time.
-    """
+    """Readers see the latest version, which appears at once when its write is done; it may have no rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._versions = BatchTable(spark, path, schema)
-
-    def _latest(self) -> str | None:
-        return self._versions.read(with_batch=True).agg(F.max(BATCH_COLUMN)).first()[0]
+        self._table = Table(TableSet(spark, path), "rows", schema)
 
     def written(self) -> bool:
         """Whether there is a version to read."""
-        return self._latest() is not None
+        return self._table.exists()
 
     def replace(self, rows: DataFrame) -> None:
-        number = int((self._latest() or "version-0").rpartition("-")[2]) + 1
-        self._versions.append(rows, f"version-{number:09d}")
+        self._table.tables.apply(None, lambda change: change.replace(self._table, rows))
 
     def read(self) -> DataFrame:
-        latest = F.col(BATCH_COLUMN) == F.lit(self._latest())
-        return self._versions.read(with_batch=True).where(latest).drop(BATCH_COLUMN)
+        return self._table.read()

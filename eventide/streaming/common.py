@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,19 @@ class StreamIdentity:
         return f"{self._query_id}-{batch_id:012d}"
 
 
+class Upkeep:
+    """Runs a task beside a stream, at most once at a time; a failure reaches the stream with the next batch."""
+
+    def __init__(self, task: Callable[[], None]):
+        self._task, self._pool, self._running = task, ThreadPoolExecutor(max_workers=1), None
+
+    def after_batch(self) -> None:
+        if self._running is None or self._running.done():
+            if self._running is not None:
+                self._running.result()
+            self._running = self._pool.submit(self._task)
+
+
 def start_stream(
     stream: DataFrame,
     handler: Callable[[DataFrame, str], None],
@@ -35,12 +49,19 @@ def start_stream(
     trigger: str | None = None,
     available_now: bool = False,
     name: str | None = None,
+    upkeep: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Start ``stream`` with ``handler(batch_df, batch_identity)`` on every micro-batch."""
+    """Start ``stream`` with ``handler(batch_df, batch_identity)`` on every micro-batch.
+
+    ``upkeep`` runs after batches, while the next ones go on.
+    """
     identity = StreamIdentity(stream.sparkSession, checkpoint)
+    beside = Upkeep(upkeep) if upkeep else None
 
     def on_batch(batch_df: DataFrame, batch_id: int) -> None:
         handler(batch_df, identity.batch(batch_id))
+        if beside:
+            beside.after_batch()
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if name:

@@ -10,7 +10,7 @@ from eventide.operators import metrics, offsets
 from eventide.operators.envelope import event_decode
 from eventide.plans.event_batch import EventTables, process_event_batch
 from eventide.schemas import LEDGER_SCHEMA
-from eventide.sinks import LedgerTable
+from eventide.sinks import LedgerTable, TableSet
 from eventide.sources import read_record_stream, read_records
 from eventide.streaming.bounded import BatchOverCap, processed_ranges, range_table, start_bounded_stream
 from eventide.streaming.common import drain
@@ -154,25 +154,26 @@ def test_record_stream_start_parameter(spark, work_dir, sf001):
 
 
 def test_failure_between_sinks_then_restart(spark, work_dir, monkeypatch):
-    from eventide.sinks import counter_table
+    from eventide.sinks.counter_table import CounterTable
 
     rows = _rows()
     rows.remove((0, 100, _event(0, 1)))
     make_records(spark, rows).write.parquet(f"{work_dir}/in/a")
     tables = EventTables.at(spark, f"{work_dir}/out").create()
-    original_add = counter_table.CounterTable.add
+    original_merge = CounterTable.merge
     calls = {"n": 0}
 
-    def failing_add(self, delta, batch):
+    def failing_merge(self, delta, change):
         calls["n"] += 1
         if calls["n"] == 2:  # the second counter write of the first batch fails
             raise RuntimeError("sink failure for the test")
-        original_add(self, delta, batch)
+        original_merge(self, delta, change)
 
-    monkeypatch.setattr(counter_table.CounterTable, "add", failing_add)
+    monkeypatch.setattr(CounterTable, "merge", failing_merge)
     with pytest.raises(Exception):
         drain(start_event_job(read_record_stream(spark, f"{work_dir}/in/*"), tables, f"{work_dir}/ck", available_now=True))
-    monkeypatch.setattr(counter_table.CounterTable, "add", original_add)
+    assert _totals(tables) == (set(), set(), 0, set())  # the tables that were written don't show the batch either
+    monkeypatch.setattr(CounterTable, "merge", original_merge)
     drain(start_event_job(read_record_stream(spark, f"{work_dir}/in/*"), tables, f"{work_dir}/ck", available_now=True))
     counts, logins, detail, _ = _totals(tables)
     assert (counts, logins, detail) == _expected(spark, rows)
@@ -277,5 +278,5 @@ def test_resumed_counts(spark, work_dir, name, counts):
     assert run() == pending(rows[:40]) == run()
     _archive(spark, f"{work_dir}/in", "event_records", rows[40:])
     assert run() == pending(rows)
-    ledger = LedgerTable(spark, f"{work_dir}/job/{name}/offset_ledger").current()
+    ledger = LedgerTable(spark, "offset_ledger", within=TableSet(spark, f"{work_dir}/job/{name}")).current()
     assert {r["partition"]: r["offset"] for r in ledger.collect()} == {0: 503, 1: 501, 2: 502}
