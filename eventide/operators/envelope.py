@@ -17,6 +17,7 @@ their JSON text.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,18 +42,25 @@ JSON_OPTIONS = {
 }
 
 
+# A member name that no payload can contain on purpose, new in every process.
+_MARK = f"end-{uuid.uuid4().hex}"
+
+
 def _with_envelope(records: DataFrame, element) -> DataFrame:
     """``records`` with ``_env``, the envelope in ``_payload``; null when that is not one JSON object.
 
-    The reader stops at the end of a JSON document. Inside an array that another
-    member follows, text after the object is an error or a second element.
+    The reader stops at the end of a JSON document, so a payload might go on after
+    its object. It is therefore read as the first element of an array that only a mark
+    follows. Text after the object then is an error, a further element, or closes the
+    array early; in each case the mark isn't the second element.
     """
-    envelope = StructType([StructField("data", ArrayType(element))])
-    schema = StructType([StructField("r", ArrayType(envelope)), StructField("end", BooleanType()), StructField(CORRUPT_COLUMN, StringType())])
-    wrapped = F.concat(F.lit('{"r":['), F.col("_payload"), F.lit('],"end":true}'))
-    parsed = records.withColumn("_wrapped", F.from_json(wrapped, schema, JSON_OPTIONS))
-    one = F.col("_wrapped")[CORRUPT_COLUMN].isNull() & F.col("_wrapped")["end"] & (F.size(F.col("_wrapped")["r"]) == 1)
-    return parsed.withColumn("_env", F.when(one, F.get(F.col("_wrapped")["r"], 0))).drop("_wrapped")
+    envelope = StructType([StructField("data", ArrayType(element)), StructField(_MARK, BooleanType())])
+    schema = StructType([StructField(_MARK, ArrayType(envelope)), StructField(CORRUPT_COLUMN, StringType())])
+    marked = F.concat(F.lit(f'{{"{_MARK}":['), F.col("_payload"), F.lit(f',{{"{_MARK}":true}}]}}'))
+    parsed = records.withColumn("_read", F.from_json(marked, schema, JSON_OPTIONS))
+    found = F.col("_read")[_MARK]
+    one = F.col("_read")[CORRUPT_COLUMN].isNull() & (F.size(found) == 2) & F.get(found, 1)[_MARK]
+    return parsed.withColumn("_env", F.when(one, F.get(found, 0))).drop("_read")
 
 
 def _element_schema(fields: list[str]) -> StructType:
