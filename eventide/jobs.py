@@ -33,11 +33,12 @@ from eventide.schemas import (
 from eventide.session import job_dir, new_run_dir
 from eventide.sinks import Change, CounterTable, FoldedCounter, LedgerTable, SnapshotTable, Table, TableSet
 from eventide.sinks.text_export import export_dated_text
-from eventide.sources import read_line_table, read_record_stream, read_records, read_table, read_text_lines, table_path
+from eventide.sources import is_broker, read_line_table, read_record_stream, read_records, read_table, read_text_lines, table_path
+from eventide.streaming.bounded import position_table, processed_ranges, start_bounded_stream
 from eventide.streaming.common import drain, start_stream
 from eventide.streaming.event_job import start_event_job
 from eventide.streaming.offset_job import start_offset_job
-from eventide.streaming.positions import kept_start_positions
+from eventide.streaming.positions import kept_start_positions, resumed_stream
 from eventide.streaming.word_stream import batch_word_table, word_count_writer
 
 EVENT_RECORDS = "event_records"
@@ -382,7 +383,13 @@ def stream_batch_word_count(spark: SparkSession, tables_dir: str, work_dir: str
 
 
 def _run_event_job(
-    spark: SparkSession, tables_dir: str, name: str, work_dir: str | None, max_files: int | None = None, counters: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    work_dir: str | None,
+    max_files: int | None = None,
+    counters: bool = True,
+    max_records: int | None = None,
 ) -> EventTables:
     run = job_dir(spark, name, work_dir)
     tables = EventTables.at(spark, run)
@@ -390,7 +397,7 @@ def _run_event_job(
         tables.create(read_table(spark, tables_dir, EVENT_COUNT_DAY), read_table(spark, tables_dir, LOGIN_SIGNUP_DAY))
     path = table_path(tables_dir, EVENT_RECORDS)
     stream = read_record_stream(spark, path, topic=settings.EVENT_TOPIC, max_files_per_trigger=max_files)
-    drain(start_event_job(stream, tables, f"{run}/_checkpoint", counters=counters))
+    drain(start_event_job(stream, tables, f"{run}/_checkpoint", counters=counters, max_records=max_records))
     return tables
 
 
@@ -425,6 +432,61 @@ def realtime_event_job(
     return _run_event_job(spark, tables_dir, "realtime_event_job", work_dir, max_files).event_counts.totals()
 
 
+def topic_event_job(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    source: str | None = None,
+    partitions: int = 0,
+    max_records: int | None = None,
+    checkpoint: str = "_checkpoint",
+) -> DataFrame:
+    """The whole event job from the group's stored positions on, which are saved with every batch.
+
+    ``source`` is a broker (``kafka://host:port,...``, whose topic has ``partitions``) or a
+    folder of record files; without it the record archive stands for the topic. Returns
+    per partition where the group began, where it goes on, and how many records it
+    accepted and rejected. A later call with the same ``work_dir`` continues from its
+    ``checkpoint``, or with a new one from the positions in the ledger.
+    """
+    group, topic = settings.EVENT_GROUP, settings.EVENT_TOPIC
+    source = source or table_path(tables_dir, EVENT_RECORDS)
+    run = job_dir(spark, "topic_event_job", work_dir)
+    tables = EventTables.at(spark, run).create(
+        read_table(spark, tables_dir, EVENT_COUNT_DAY), read_table(spark, tables_dir, LOGIN_SIGNUP_DAY), read_table(spark, tables_dir, OFFSET_LEDGER)
+    )
+
+    def compute() -> DataFrame:
+        archived = spark.createDataFrame([], RECORD_SCHEMA) if is_broker(source) else read_records(spark, source)
+        return offsets.start_positions(archived, tables.ledger.current(), group, topic)
+
+    starts = kept_start_positions(spark, f"{run}/{checkpoint}-starts", compute)
+    stream = resumed_stream(spark, source, topic, group, starts, tables.ledger.current(), partitions, max_records)
+    drain(start_event_job(stream, tables, f"{run}/{checkpoint}", group=group, max_records=max_records))
+    processed = tables.detail.read().select(*RECORD_KEY, F.lit(1).alias("good")).unionByName(
+        tables.quarantine.read().select(*RECORD_KEY, F.lit(0).alias("good"))
+    )
+    return offsets.progress(starts, processed)
+
+
+def detail_compaction(spark: SparkSession, tables_dir: str, work_dir: str | None = None, batch_records: int = 2000) -> DataFrame:
+    """The detail table after many small batches of ``batch_records`` were appended and their files merged."""
+    tables = _run_event_job(spark, tables_dir, "detail_compaction", work_dir, counters=False, max_records=batch_records)
+    tables.merge_small_parts(at_least=2)
+    return tables.details()
+
+
+def stream_bounded_batches(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_records: int = settings.MAX_RECORDS_PER_BATCH
+) -> DataFrame:
+    """Offset ranges over all batches of the event stream, none of which has more than ``max_records``."""
+    run = job_dir(spark, "stream_bounded_batches", work_dir)
+    positions = position_table(spark, f"{run}/processed")
+    stream = _record_stream(spark, tables_dir, EVENT_RECORDS, settings.EVENT_TOPIC)
+    drain(start_bounded_stream(stream, positions, f"{run}/_checkpoint", max_records))
+    return processed_ranges(positions)
+
+
 def detail_append(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The detail table after appending the whole archive as one batch to an empty table."""
     tables = EventTables.at(spark, new_run_dir(spark, "detail_append", work_dir))

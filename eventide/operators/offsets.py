@@ -133,6 +133,26 @@ def consumer_lag(records: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def progress(starts: DataFrame, processed: DataFrame) -> DataFrame:
+    """Per start position: the next offset to read, and the records accepted and rejected since.
+
+    ``processed`` has the position of each processed record and ``good``, 1 if it was accepted and else 0.
+    """
+    since = processed.join(starts.select("topic", "partition", "start_offset"), ["topic", "partition"]).where("offset >= start_offset")
+    counts = since.groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("next"), F.sum("good").alias("accepted"), F.sum(1 - F.col("good")).alias("rejected")
+    )
+    none = F.lit(0).cast("long")
+    return starts.join(counts, ["topic", "partition"], "left").select(
+        "topic",
+        "partition",
+        "start_offset",
+        F.coalesce("next", "start_offset").alias("next_offset"),
+        F.coalesce("accepted", none).alias("accepted"),
+        F.coalesce("rejected", none).alias("rejected"),
+    )
+
+
 def subscription_start_offsets(ledger: DataFrame, records: DataFrame) -> DataFrame:
     """Per group and topic the document of starting offsets with which its subscription resumes.
 

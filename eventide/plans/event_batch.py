@@ -130,15 +130,16 @@ def _partitions(decoded: DataFrame) -> list[Row]:
 
 
 def process_event_batch(
-    records: DataFrame, tables: EventTables, batch: str, counters: bool = True, group: str | None = None
+    records: DataFrame, tables: EventTables, batch: str, counters: bool = True, group: str | None = None, whole: bool = True
 ) -> None:
     """Decode ``records`` once and apply them to all tables as batch ``batch``.
 
     Copies of records that the tables hold, and a batch that they hold, are left
     out. ``counters`` can be switched off. With ``group`` the end positions are saved
-    in the ledger, at the moment at which all tables show the batch.
+    in the ledger, at the moment at which all tables show the batch. A batch may come in
+    several parts, which are then not ``whole``.
     """
-    tables.store.apply(batch, lambda change: _apply_records(records, tables, change, counters, group))
+    tables.store.apply(batch, lambda change: _apply_records(records, tables, change, counters, group), whole)
 
 
 def _apply_records(records: DataFrame, tables: EventTables, change: Change, counters: bool, group: str | None) -> None:

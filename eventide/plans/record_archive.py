@@ -15,9 +15,12 @@ from eventide.sinks.table_set import spans_of
 
 
 def archive_records(
-    records: DataFrame, table: Table, batch: str, once: Callable[[DataFrame], DataFrame] = distinct_records
+    records: DataFrame, table: Table, batch: str, once: Callable[[DataFrame], DataFrame] = distinct_records, whole: bool = True
 ) -> None:
-    """Append the records that ``table`` lacks; ``once`` leaves one row of each record in the batch."""
+    """Append the records that ``table`` lacks; ``once`` leaves one row of each record in the batch.
+
+    A batch may come in several parts, which are then not ``whole``.
+    """
 
     def write(change: Change) -> None:
         ends = F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("rows")
@@ -30,4 +33,4 @@ def archive_records(
         # In offset order, so that a later look for copies skips most of each file.
         change.append(table, new.sortWithinPartitions(*RECORD_KEY), sum(r.rows for r in found), spans)
 
-    table.tables.apply(batch, write)
+    table.tables.apply(batch, write, whole)

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from eventide.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 
+BROKER = "kafka://"
+
 
 def read_records(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
     """Archived records stored as Parquet in the source schema."""
@@ -37,6 +39,25 @@ def stream_path(path: str) -> str:
     return posixpath.join(head, f"{name[:-1]}[{name[-1]}]")
 
 
+def broker_options(
+    servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+    more: dict | None = None,
+) -> dict[str, str]:
+    """Options of Spark's Kafka source for a subscription to one topic."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
+    limits = {"maxOffsetsPerTrigger": max_offsets_per_trigger, "minPartitions": min_partitions}
+    return options | {k: str(v) for k, v in limits.items() if v} | (more or {})
+
+
+def is_broker(location: str) -> bool:
+    """Whether records come from a broker (``kafka://host:port,...``) and not from a folder."""
+    return location.startswith(BROKER)
+
+
 def read_record_stream(
     spark: SparkSession,
     path: str | None = None,
@@ -62,19 +83,8 @@ def read_record_stream(
     are applied by ``positions.from_start_positions``.
     """
     if kafka_servers:
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", kafka_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-        )
-        if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-        if min_partitions:
-            reader = reader.option("minPartitions", str(min_partitions))
-        for k, v in (kafka_options or {}).items():
-            reader = reader.option(k, v)
-        return reader.load().select(*RECORD_COLUMNS)
+        options = broker_options(kafka_servers, topic, starting_offsets, max_offsets_per_trigger, min_partitions, kafka_options)
+        return spark.readStream.format("kafka").options(**options).load().select(*RECORD_COLUMNS)
     if path is None:
         raise ValueError("give a record folder or Kafka servers")
     reader = spark.readStream.schema(file_schema)

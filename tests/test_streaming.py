@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from conftest import make_records
-from eventide.operators import metrics, offsets
+from eventide.operators import envelope, metrics, offsets
 from eventide.operators.envelope import event_decode
 from eventide.plans.event_batch import EventTables, process_event_batch
 from eventide.schemas import LEDGER_SCHEMA
 from eventide.sinks import LedgerTable, TableSet
 from eventide.sources import read_record_stream, read_records
-from eventide.streaming.bounded import BatchOverCap, processed_ranges, range_table, start_bounded_stream
+from eventide.streaming.bounded import capped_parts, position_table, processed_ranges, start_bounded_stream
 from eventide.streaming.common import drain
 from eventide.streaming.event_job import start_event_job
 from eventide.streaming.offset_job import start_offset_job
@@ -113,16 +115,109 @@ def test_offset_job_resumes_and_saves(spark, work_dir):
 def test_bounded_batches_respect_cap(spark, work_dir):
     rows = [(i % 2, i, "v") for i in range(30)]
     make_records(spark, rows).repartition(3).write.option("maxRecordsPerFile", 10).parquet(f"{work_dir}/in")
-    ranges = range_table(spark, f"{work_dir}/ranges").create()
-    stream = read_record_stream(spark, f"{work_dir}/in", max_files_per_trigger=1)
-    drain(start_bounded_stream(stream, ranges, f"{work_dir}/ck", max_records=10, trigger="1 second"))
-    got = {r["partition"]: (r["from_offset"], r["until_offset"], r["record_count"]) for r in processed_ranges(ranges).collect()}
-    assert got == {0: (0, 29, 15), 1: (1, 30, 15)}
-    assert ranges.read().count() >= 6  # one row per partition and batch
-    too_small = range_table(spark, f"{work_dir}/ranges2").create()
-    stream = read_record_stream(spark, f"{work_dir}/in", max_files_per_trigger=1)
-    with pytest.raises(Exception, match=BatchOverCap.__name__):
-        drain(start_bounded_stream(stream, too_small, f"{work_dir}/ck2", max_records=5, trigger="1 second"))
+    for cap in (10, 4):  # every file fits, or none does
+        positions = position_table(spark, f"{work_dir}/positions{cap}")
+        stream = read_record_stream(spark, f"{work_dir}/in", max_files_per_trigger=1)
+        drain(start_bounded_stream(stream, positions, f"{work_dir}/ck{cap}", max_records=cap, trigger="1 second"))
+        got = {r["partition"]: (r["from_offset"], r["until_offset"], r["record_count"]) for r in processed_ranges(positions).collect()}
+        assert got == {0: (0, 29, 15), 1: (1, 30, 15)}
+        sizes = [r["count"] for r in positions.read().groupBy("batch").count().collect()]
+        assert sum(sizes) == 30 and max(sizes) <= cap and len(sizes) >= 30 // cap
+
+
+def test_parts_of_a_batch(spark):
+    """Made-up positions: dense, with gaps, and a record that is there many times."""
+    rows = [(0, o, "v") for o in [*range(50), *range(1000, 9000, 700)]] + [(1, 5, "v")] * 40
+    parts = list(capped_parts(make_records(spark, rows).repartition(4), 7))
+    found = [sorted({(r["partition"], r["offset"]) for r in part.collect()}) for part, _ in parts]
+    assert [k for own in found for k in own] == sorted({r[:2] for r in rows}) and max(map(len, found)) <= 7
+    assert sum(part.count() for part, _ in parts) == len(rows)
+    assert [last for _, last in parts] == [False] * (len(parts) - 1) + [True]
+
+
+def test_oversized_file_after_a_failure(spark, work_dir, monkeypatch):
+    """The job stops after some parts of a file and goes on with the rest, also with another cap."""
+    from eventide.streaming import event_job
+
+    rows = _rows()
+    make_records(spark, rows).coalesce(1).write.parquet(f"{work_dir}/in/a")
+    tables = EventTables.at(spark, f"{work_dir}/out").create()
+    process, seen = event_job.process_event_batch, []
+
+    def failing(part, *args, **how):
+        seen.append(part.select("partition", "offset").distinct().count())
+        if len(seen) == 3:
+            raise RuntimeError("failure for the test")
+        process(part, *args, **how)
+
+    run = lambda cap: drain(start_event_job(read_record_stream(spark, f"{work_dir}/in/*"), tables, f"{work_dir}/ck", available_now=True, max_records=cap))
+    monkeypatch.setattr(event_job, "process_event_batch", failing)
+    with pytest.raises(Exception):
+        run(20)
+    assert 0 < tables.details().count() < _expected(spark)[2] and max(seen) <= 20
+    run(15)
+    run(15)
+    counts, logins, detail, _ = _totals(tables)
+    assert (counts, logins, detail) == _expected(spark)
+
+
+def test_topic_job_resumes_and_saves(spark, work_dir):
+    from eventide import jobs
+
+    rows = _rows()
+    late = [(1, 600, _event(7, 3)), (0, 700, "oops")]
+    _tables_with_records(spark, f"{work_dir}/in", rows)
+    run = lambda checkpoint, **how: {
+        r["partition"]: tuple(r)[2:] for r in jobs.topic_event_job(spark, f"{work_dir}/in", f"{work_dir}/job", checkpoint=checkpoint, **how).collect()
+    }
+    positions = {(p, o): text for p, o, text in rows if p or o >= 110}
+    good = {(r["partition"], r["offset"]) for r in envelope.accepted_events(make_records(spark, rows)).collect()}
+    want = {}
+    for p, start in ((0, 110), (1, 101), (2, 102)):
+        own = [k for k in positions if k[0] == p]
+        want[p] = (start, max(own)[1] + 1, sum(k in good for k in own), sum(k not in good for k in own))
+    assert run("a", max_records=9) == want == run("a")
+    tables = EventTables.at(spark, f"{work_dir}/job/topic_event_job")
+    before = tables.store.version()
+    assert run("b") == {p: (end, end, 0, 0) for p, (_, end, _, _) in want.items()}  # only the ledger tells where to begin
+    assert tables.store.version().tables == before.tables
+    _archive(spark, f"{work_dir}/in", "event_records", late)
+    assert run("b") == {0: (503, 701, 0, 1), 1: (501, 601, 1, 0), 2: (502, 502, 0, 0)}
+    counted = [(p, o, text) for (p, o), text in positions.items()] + late
+    assert {tuple(r) for r in tables.event_counts.totals().collect()} == {tuple(r) for r in metrics.record_event_counts(make_records(spark, counted)).collect()}
+
+
+def test_source_is_one_setting(spark, monkeypatch, work_dir):
+    """A broker's options are built without a broker; any other location is a folder."""
+    from eventide.sources import records
+    from eventide.streaming import positions
+
+    asked = {}
+    monkeypatch.setattr(positions, "read_record_stream", lambda spark, *path, **how: asked.update(how, path=path) or spark.createDataFrame([], records.RECORD_SCHEMA))
+    ledger = spark.createDataFrame([("t", 1, "g", 7)], LEDGER_SCHEMA)
+    starts = ledger.select("topic", "partition", F.col("offset").alias("start_offset"))
+    open_at = lambda location: positions.resumed_stream(spark, location, "t", "g", starts, ledger, partitions=3, max_records=9)
+    open_at("kafka://one:9092,two:9092")
+    assert asked["path"] == () and asked["kafka_servers"] == "one:9092,two:9092"
+    options = records.broker_options(asked["kafka_servers"], asked["topic"], asked["starting_offsets"], asked["max_offsets_per_trigger"])
+    assert options == {
+        "kafka.bootstrap.servers": "one:9092,two:9092",
+        "subscribe": "t",
+        "startingOffsets": '{"t":{"0":-2,"1":7,"2":-2}}',
+        "maxOffsetsPerTrigger": "9",
+    }
+    open_at(work_dir)
+    assert asked["path"] == (work_dir,)
+
+
+def test_detail_compaction(spark, data_root):
+    from eventide import jobs
+
+    tables = os.path.join(data_root, "odd")
+    rows = lambda df: sorted(map(repr, df.collect()))
+    merged = jobs.detail_compaction(spark, tables, batch_records=300)
+    assert rows(merged) == rows(jobs.event_decode(spark, tables))
+    assert len(merged.inputFiles()) == 1
 
 
 def test_later_batches_of_a_run_keep_the_position(spark, work_dir):
