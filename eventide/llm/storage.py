@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared work folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.session import new_run_dir
@@ -18,9 +19,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored as ``row``, a number that no other row has, and ``doc``, all columns of the row.
+    """``docs`` as ``row``, a number that no other row has, and ``doc``, all columns of the row.
 
-    Rows can then be told apart whatever their ids: missing, repeated or neither.
-    The numbers are written once, so every later read finds the same ones.
+    Rows can then be told apart whatever their ids: missing, repeated or neither. Rows
+    of files are numbered by their file and their place in it, so nothing is written;
+    every read of the files finds the same numbers. Other rows are written to files first.
     """
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    file, place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
+    try:
+        rows = docs.select(file, place, F.struct("*").alias("doc"))
+    except AnalysisException:
+        docs = stored(docs, "numbered")
+        rows = docs.select(file, place, F.struct("*").alias("doc"))
+    files = docs.select(file).distinct().withColumn("number", F.row_number().over(Window.orderBy("file")))
+    # One row per file, so small enough to send everywhere.
+    numbers = F.broadcast(stored(files, "files"))
+    return rows.join(numbers, "file").select((F.shiftleft(F.col("number").cast("long"), 36) + F.col("place")).alias("row"), "doc")
