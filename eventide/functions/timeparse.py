@@ -34,3 +34,13 @@ def parse_event_time(text: Column) -> Column:
     """Timestamp of an accepted time text, else null."""
     zoned = F.when(_has_zone(text), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(TIME_TEXT_PATTERN), zoned.try_cast("timestamp"))
+
+
+def parse_known_time(text: Column) -> Column:
+    """As ``parse_event_time``, also for forms that some senders use: 2026/03/05 10:00:00, 05-03-2026 10:00 and ten digits of seconds."""
+    slashed = F.when(text.rlike(r"^\d{4}/\d\d/\d\d \d\d:\d\d:\d\d\z"), F.translate(text, "/", "-"))
+    day_first = F.when(
+        text.rlike(r"^\d\d-\d\d-\d{4} \d\d:\d\d\z"), F.regexp_replace(text, r"^(\d\d)-(\d\d)-(\d{4}) (.*)$", r"$3-$2-$1 $4:00")
+    )
+    seconds = F.when(text.rlike(r"^\d{10}\z"), F.timestamp_seconds(text.try_cast("long")))
+    return F.coalesce(parse_event_time(F.coalesce(slashed, day_first, text)), seconds)

@@ -19,8 +19,9 @@ from eventide.functions.predicates import successful_login, successful_signup
 from eventide.operators import envelope, metrics, offsets, roster, users, words
 from eventide.operators.records import record_payload as payload_of_records
 from eventide.plans.event_batch import EventTables
+from eventide.plans.quarantine_repair import repair_quarantine
 from eventide.plans.record_archive import archive_records
-from eventide.plans.roster_job import RosterOutputs, quarantine_short_lines, run_reconciliation, run_roster_join
+from eventide.plans.roster_job import RosterOutputs, quarantine_short_lines, run_match_summary, run_reconciliation, run_roster_join
 from eventide.schemas import (
     DELIVERY_SCHEMA,
     EVENT_COUNT_KEYS,
@@ -197,6 +198,11 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_sessions(_records(spark, tables_dir))
 
 
+def active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users active per day, in the week and in the four weeks up to it."""
+    return users.active_users(_records(spark, tables_dir))
+
+
 def signup_login_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users who log in on the day they signed up and on each day after it."""
     return users.signup_login_retention(_records(spark, tables_dir))
@@ -476,6 +482,11 @@ def detail_compaction(spark: SparkSession, tables_dir: str, work_dir: str | None
     return tables.details()
 
 
+def quarantine_repair(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Quarantined records whose times were written in other known forms, now in the detail and counter tables."""
+    return repair_quarantine(_run_event_job(spark, tables_dir, "quarantine_repair", work_dir))
+
+
 def stream_bounded_batches(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_records: int = settings.MAX_RECORDS_PER_BATCH
 ) -> DataFrame:
@@ -542,15 +553,29 @@ def roster_rejected_lines(spark: SparkSession, tables_dir: str, work_dir: str |
     )
 
 
-def roster_join_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def _extracts(spark: SparkSession, tables_dir: str, text_folders: bool) -> list[DataFrame]:
+    """Both extracts as lines, from tables or, with ``text_folders``, from folders of text named like them."""
+    names = (MONTH_END, MONTH_DETAIL)
+    if text_folders:
+        return [read_text_lines(spark, f"{tables_dir}/{name}") for name in names]
+    return [read_line_table(spark, table_path(tables_dir, name)) for name in names]
+
+
+def roster_join_job(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, text_folders: bool = False
+) -> DataFrame:
     """The whole roster job; returns the joined table as written."""
     run = new_run_dir(spark, "roster_join_job", work_dir)
-    return run_roster_join(
-        read_line_table(spark, table_path(tables_dir, MONTH_END)),
-        read_line_table(spark, table_path(tables_dir, MONTH_DETAIL)),
-        RosterOutputs.at(spark, run),
-        "roster",
-    )
+    return run_roster_join(*_extracts(spark, tables_dir, text_folders), RosterOutputs.at(spark, run), "roster")
+
+
+def roster_match_summary(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, text_folders: bool = False
+) -> DataFrame:
+    """Per month and college: month-end rows, those whose team is in the detail extract, and rows of their join."""
+    run = new_run_dir(spark, "roster_match_summary", work_dir)
+    month_end, detail = _extracts(spark, tables_dir, text_folders)
+    return run_match_summary(month_end, detail, RosterOutputs.at(spark, run), f"{run}/unmatched_rows", "roster")
 
 
 def roster_reconciliation(
@@ -561,10 +586,7 @@ def roster_reconciliation(
     With ``text_folders`` the extracts are folders of text lines named like the tables.
     """
     run = new_run_dir(spark, "roster_reconciliation", work_dir)
-    month_end, detail = (
-        read_text_lines(spark, f"{tables_dir}/{name}") if text_folders else read_line_table(spark, table_path(tables_dir, name))
-        for name in (MONTH_END, MONTH_DETAIL)
-    )
+    month_end, detail = _extracts(spark, tables_dir, text_folders)
     return run_reconciliation(month_end, detail, RosterOutputs.at(spark, run), f"{run}/unmatched_employees", "roster")
 
 

@@ -18,6 +18,7 @@ their JSON text.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -94,6 +95,7 @@ def decode_records(
     fields: list[str] | None = None,
     carry: list[str] | None = None,
     with_payload: bool = False,
+    time_of: Callable[[Column], Column] = parse_event_time,
 ) -> DataFrame:
     """Decode every record's first envelope element; rejected rows keep a reason.
 
@@ -115,7 +117,7 @@ def decode_records(
         *carry,
         "_payload",
         "_env",
-        *[parse_event_time(first[c]).alias(f"_t_{c}") for c in TIME_COLUMNS],
+        *[time_of(first[c]).alias(f"_t_{c}") for c in TIME_COLUMNS],
     )
     times = {c: F.col(f"_t_{c}") for c in TIME_COLUMNS}
     reason = _structural_reason(F.col("_payload"), envelope, first)

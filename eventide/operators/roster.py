@@ -105,3 +105,18 @@ def reconciliation(presence: DataFrame) -> DataFrame:
         F.count_if(~detail).alias("only_month_end"),
         F.count_if(~end).alias("only_detail"),
     )
+
+
+def match_counts(month_end: DataFrame, detail: DataFrame) -> DataFrame:
+    """``month_end`` rows counted per month and join key, with ``partners``, the equal rows in ``detail`` (null without any)."""
+    partners = detail.groupBy(*JOIN_KEYS).agg(F.count(F.lit(1)).alias("partners"))
+    return month_end.groupBy("year_month", *JOIN_KEYS).agg(F.count(F.lit(1)).alias("rows")).join(partners, JOIN_KEYS, "left")
+
+
+def match_summary(counts: DataFrame) -> DataFrame:
+    """Per month and college: rows, rows with a partner, and rows that a left join gives."""
+    return counts.groupBy("year_month", "college").agg(
+        F.sum("rows").alias("month_end_rows"),
+        F.sum(F.when(F.col("partners").isNotNull(), F.col("rows")).otherwise(0)).alias("matched_rows"),
+        F.sum(F.col("rows") * F.coalesce("partners", F.lit(1))).alias("joined_rows"),
+    )

@@ -1,4 +1,4 @@
-"""What single users do over time: visits, and logins after the sign-up.
+"""What single users do over time: active days, visits, and logins after the sign-up.
 
 A user is the exact text of ``event_subject``; events without a user or a time
 are left out. Each user's events are reduced to one row per half hour or per day
@@ -74,3 +74,21 @@ def signup_login_retention(records: DataFrame) -> DataFrame:
     # Every user of a cohort has a row for day 0.
     size = F.max(F.when(F.col("days_after") == 0, F.col("users"))).over(Window.partitionBy("cohort_date"))
     return counts.select("cohort_date", "days_after", size.alias("cohort_users"), "logged_in_users")
+
+
+def active_users(records: DataFrame) -> DataFrame:
+    """Per UTC day with events: users active on it, in the 7 days that end with it, and in the 28.
+
+    An active day counts a user in until the day's range is over or the next active
+    day takes over, so each range is a running sum over days of who comes and goes.
+    """
+    ranges = (1, 7, 28)
+    days = _user_events(records, ["event_subject", "event_time"]).select("event_subject", utc_date(F.col("event_time")).alias("day")).distinct()
+    follows = F.lead("day").over(Window.partitionBy("event_subject").orderBy("day"))
+    leaves = [F.struct(F.least(F.date_add("day", n), follows).alias("event_date"), *[F.lit(-int(m == n)).alias(f"users_{m}d") for m in ranges]) for n in ranges]
+    comes = F.struct(F.col("day").alias("event_date"), *[F.lit(1).alias(f"users_{n}d") for n in ranges])
+    moves = days.select(F.array(comes, *leaves).alias("moves")).select(F.inline("moves"))
+    by_day = moves.groupBy("event_date").agg(*[F.sum(f"users_{n}d").alias(f"users_{n}d") for n in ranges], F.max("users_1d").alias("any"))
+    so_far = Window.orderBy("event_date")  # over one row per day
+    counted = by_day.select("event_date", "any", *[F.sum(f"users_{n}d").over(so_far).alias(f"users_{n}d") for n in ranges])
+    return counted.where("any = 1").drop("any")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from eventide import settings
 from eventide.operators import roster
@@ -20,6 +20,9 @@ REJECTED_LINE_SCHEMA = StructType(
 )
 JOINED_SCHEMA = StructType([StructField("year_month", StringType()), StructField("college", StringType())])
 
+UNMATCHED_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in ("year_month", "team", "college", "region")] + [StructField("rows", LongType())]
+)
 PRESENCE_SCHEMA = StructType(
     [StructField(c, StringType()) for c in ("year_month", "college", "employee_id")]
     + [StructField(c, BooleanType()) for c in ("in_month_end", "in_detail")]
@@ -73,6 +76,18 @@ def run_roster_join(
     return outputs.joined.read()
 
 
+def run_match_summary(month_end: DataFrame, detail: DataFrame, outputs: RosterOutputs, unmatched: str, batch: str) -> DataFrame:
+    """How many month-end rows find their team in the detail extract, and how many rows joining them gives.
+
+    Short lines are quarantined; month-end rows without a match are written to
+    ``unmatched``, equal ones once with their number.
+    """
+    quarantine_short_lines(month_end, detail, outputs.rejected, batch)
+    counts = roster.match_counts(roster.delimited_decode(month_end), roster.delimited_decode(detail))
+    BatchTable(month_end.sparkSession, unmatched, UNMATCHED_SCHEMA).append(counts.where("partners is null"), batch)
+    return roster.match_summary(counts)
+
+
 def run_reconciliation(month_end: DataFrame, detail: DataFrame, outputs: RosterOutputs, unmatched: str, batch: str) -> DataFrame:
     """Compare both extracts employee by employee and count the result per month and college.
 
