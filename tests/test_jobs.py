@@ -61,3 +61,29 @@ def test_command_line_writes_a_job_result(spark, data_root, tmp_path):
     written = spark.read.parquet(str(out))
     assert written.columns == ["topic", "partition", "from_offset", "until_offset", "record_count"]
     assert written.count() == jobs.batch_offset_ranges(spark, os.path.join(data_root, "odd")).count()
+
+
+def test_words_of_each_batch(spark, data_root, work_dir):
+    """Two deliveries are two batches, and counts begin anew in the second."""
+    from eventide.operators import words
+
+    lines = spark.read.parquet(f"{data_root}/sf0.001/line_records.parquet").dropDuplicates(["topic", "partition", "offset"])
+    want = []
+    for part in ("offset % 2 = 0", "offset % 2 = 1"):
+        chunk = lines.where(part)
+        chunk.coalesce(1).write.mode("append").parquet(f"{work_dir}/in/line_records.parquet")
+        got = jobs.stream_batch_word_count(spark, f"{work_dir}/in", work_dir=work_dir)
+        want.append({tuple(r) for r in words.record_word_counts(chunk).collect()})
+    found = {}
+    for r in got.collect():
+        found.setdefault(r["batch"], set()).add((r["word"], r["count"]))
+    assert [found[b] for b in sorted(found)] == want
+
+
+def test_rejected_records_by_day(spark, data_root):
+    from collections import Counter
+
+    tables = f"{data_root}/odd"
+    times = {(r["topic"], r["partition"], r["offset"]): r["day"] for r in spark.read.parquet(f"{tables}/event_records.parquet").selectExpr("*", "to_date(timestamp) day").collect()}
+    want = Counter((times[r["topic"], r["partition"], r["offset"]], r["reason"]) for r in jobs.stream_bad_records(spark, tables).collect())
+    assert {tuple(r)[:2]: r["records"] for r in jobs.rejected_by_day(spark, tables).collect()} == want
