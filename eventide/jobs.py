@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from eventide import settings
 from eventide.functions.predicates import successful_login, successful_signup
-from eventide.operators import envelope, metrics, offsets, roster, users, words
+from eventide.operators import envelope, funnel, metrics, offsets, roster, users, words
+from eventide.operators.changes import source_changes
 from eventide.operators.records import record_payload as payload_of_records
 from eventide.plans.event_batch import EventTables
 from eventide.plans.quarantine_repair import repair_quarantine
 from eventide.plans.record_archive import archive_records
 from eventide.plans.roster_job import RosterOutputs, quarantine_short_lines, run_match_summary, run_reconciliation, run_roster_join
+from eventide.plans.user_erasure import erase_users
 from eventide.schemas import (
     DELIVERY_SCHEMA,
     EVENT_COUNT_KEYS,
@@ -32,7 +34,7 @@ from eventide.schemas import (
     RECORD_SCHEMA,
 )
 from eventide.session import job_dir, new_run_dir
-from eventide.sinks import Change, CounterTable, FoldedCounter, LedgerTable, SnapshotTable, Table, TableSet
+from eventide.sinks import Change, CounterTable, FoldedCounter, LedgerTable, MirrorTable, SnapshotTable, Table, TableSet
 from eventide.sinks.text_export import export_dated_text
 from eventide.sources import is_broker, read_line_table, read_record_stream, read_records, read_table, read_text_lines, table_path
 from eventide.streaming.bounded import position_table, processed_ranges, start_bounded_stream
@@ -203,6 +205,11 @@ def active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.active_users(_records(spark, tables_dir))
 
 
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, how many viewers of products fill the cart, order and pay within seven days."""
+    return funnel.purchase_funnel(_records(spark, tables_dir))
+
+
 def signup_login_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users who log in on the day they signed up and on each day after it."""
     return users.signup_login_retention(_records(spark, tables_dir))
@@ -424,7 +431,7 @@ def stream_detail_append(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 def stream_bad_records(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The quarantine after the event stream: every undecodable record with its reason."""
-    return _run_event_job(spark, tables_dir, "stream_bad_records", work_dir, counters=False).quarantine.read()
+    return _run_event_job(spark, tables_dir, "stream_bad_records", work_dir, counters=False).rejected()
 
 
 def realtime_event_job(
@@ -487,6 +494,28 @@ def quarantine_repair(spark: SparkSession, tables_dir: str, work_dir: str | None
     return repair_quarantine(_run_event_job(spark, tables_dir, "quarantine_repair", work_dir))
 
 
+def user_erasure(
+    spark: SparkSession, tables_dir: str, users: tuple[str, ...] = settings.USERS_TO_ERASE, work_dir: str | None = None
+) -> DataFrame:
+    """The detail table after the events of users who asked for it were erased, there and in the quarantine."""
+    tables = _run_event_job(spark, tables_dir, "user_erasure", work_dir, counters=False)
+    erase_users(tables, users)
+    return tables.details()
+
+
+def source_table_mirror(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The rows of the source table behind the event feed, from its stream of inserts, updates and deletes."""
+    run = job_dir(spark, "source_table_mirror", work_dir)
+    mirror = MirrorTable(spark, f"{run}/mirror")
+    stream = read_record_stream(spark, table_path(tables_dir, EVENT_RECORDS), topic=settings.EVENT_TOPIC, max_files_per_trigger=max_files)
+
+    def handle(records: DataFrame, batch: str) -> None:
+        mirror.apply(source_changes(records), batch)
+
+    drain(start_stream(stream, handle, f"{run}/_checkpoint", upkeep=mirror.fold))
+    return mirror.current()
+
+
 def stream_bounded_batches(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_records: int = settings.MAX_RECORDS_PER_BATCH
 ) -> DataFrame:

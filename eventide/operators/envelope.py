@@ -47,7 +47,7 @@ JSON_OPTIONS = {
 _MARK = f"end-{uuid.uuid4().hex}"
 
 
-def _with_envelope(records: DataFrame, element) -> DataFrame:
+def _with_envelope(records: DataFrame, element, members: StructType = StructType()) -> DataFrame:
     """``records`` with ``_env``, the envelope in ``_payload``; null when that is not one JSON object.
 
     The reader stops at the end of a JSON document, so a payload might go on after
@@ -55,7 +55,7 @@ def _with_envelope(records: DataFrame, element) -> DataFrame:
     follows. Text after the object then is an error, a further element, or closes the
     array early; in each case the mark isn't the second element.
     """
-    envelope = StructType([StructField("data", ArrayType(element)), StructField(_MARK, BooleanType())])
+    envelope = StructType([StructField("data", ArrayType(element)), *members.fields, StructField(_MARK, BooleanType())])
     schema = StructType([StructField(_MARK, ArrayType(envelope)), StructField(CORRUPT_COLUMN, StringType())])
     marked = F.concat(F.lit(f'{{"{_MARK}":['), F.col("_payload"), F.lit(f',{{"{_MARK}":true}}]}}'))
     parsed = records.withColumn("_read", F.from_json(marked, schema, JSON_OPTIONS))
@@ -189,15 +189,18 @@ def envelope_first_row(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_all_elements(records: DataFrame) -> DataFrame:
+def decode_all_elements(records: DataFrame, members: StructType = StructType()) -> DataFrame:
     """Every object element of each accepted envelope, with its 0-based position.
 
+    ``members`` of the envelope itself come with every element; an envelope in which
+    one of them has another type counts as malformed.
+
     A record is accepted when ``data`` holds at least one object and every
     object's time members pass the time rule; otherwise none of its elements
     appear. Null elements are skipped.
     """
     payloads = distinct_records(records.select(*RECORD_KEY, "value")).select(*RECORD_KEY, payload_text(F.col("value")).alias("_payload"))
-    parsed = _with_envelope(payloads, _element_schema(DETAIL_COLUMNS))
+    parsed = _with_envelope(payloads, _element_schema(DETAIL_COLUMNS), members)
 
     data = F.col("_env")["data"]
     structurally_ok = (
@@ -211,10 +214,12 @@ def decode_all_elements(records: DataFrame) -> DataFrame:
         return e.isNull() | ~_any_bad_time(e, {c: parse_event_time(e[c]) for c in TIME_COLUMNS})
 
     accepted = structurally_ok & F.exists(data, lambda e: e.isNotNull()) & F.forall(data, element_ok)
-    elements = parsed.select(*RECORD_KEY, F.posexplode(F.when(accepted, data)).alias("element_index", "_e"))
+    beside = [F.col("_env")[m].alias(m) for m in members.fieldNames()]
+    elements = parsed.select(*RECORD_KEY, *beside, F.posexplode(F.when(accepted, data)).alias("element_index", "_e"))
     element = F.col("_e")
     return elements.where(element.isNotNull()).select(
         *RECORD_KEY,
+        *members.fieldNames(),
         F.col("element_index").cast("int").alias("element_index"),
         *[(parse_event_time(element[c]) if c in TIME_COLUMNS else element[c]).alias(c) for c in DETAIL_COLUMNS],
     )

@@ -18,7 +18,8 @@ from eventide.operators.metrics import LOGIN_SIGNUP_FIELDS
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def _user_events(records: DataFrame, fields: list[str]) -> DataFrame:
+def user_events(records: DataFrame, fields: list[str]) -> DataFrame:
+    """Accepted events that have a user and a time."""
     return accepted_events(records, fields).where(F.col("event_subject").isNotNull() & F.col("event_time").isNotNull())
 
 
@@ -29,7 +30,7 @@ def user_sessions(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     the slots of a user are put in order.
     """
     slots = (
-        _user_events(records, ["event_subject", "event_time", "event_id"])
+        user_events(records, ["event_subject", "event_time", "event_id"])
         .groupBy("event_subject", F.floor(F.unix_seconds("event_time") / gap_seconds).alias("slot"))
         .agg(
             F.min("event_time").alias("first"),
@@ -61,7 +62,7 @@ def signup_login_retention(records: DataFrame) -> DataFrame:
     """
     day = utc_date(F.col("event_time"))
     users = (
-        _user_events(records, ["event_subject", *LOGIN_SIGNUP_FIELDS])
+        user_events(records, ["event_subject", *LOGIN_SIGNUP_FIELDS])
         .groupBy("event_subject")
         .agg(F.min(F.when(successful_signup(), day)).alias("cohort_date"), F.collect_set(F.when(successful_login(), day)).alias("days"))
         .where(F.col("cohort_date").isNotNull())
@@ -83,7 +84,7 @@ def active_users(records: DataFrame) -> DataFrame:
     day takes over, so each range is a running sum over days of who comes and goes.
     """
     ranges = (1, 7, 28)
-    days = _user_events(records, ["event_subject", "event_time"]).select("event_subject", utc_date(F.col("event_time")).alias("day")).distinct()
+    days = user_events(records, ["event_subject", "event_time"]).select("event_subject", utc_date(F.col("event_time")).alias("day")).distinct()
     follows = F.lead("day").over(Window.partitionBy("event_subject").orderBy("day"))
     leaves = [F.struct(F.least(F.date_add("day", n), follows).alias("event_date"), *[F.lit(-int(m == n)).alias(f"users_{m}d") for m in ranges]) for n in ranges]
     comes = F.struct(F.col("day").alias("event_date"), *[F.lit(1).alias(f"users_{n}d") for n in ranges])

@@ -41,6 +41,8 @@ DETAIL_TABLE_SCHEMA = StructType(
     [RECORD_SCHEMA[c] for c in RECORD_KEY] + DETAIL_SCHEMA.fields + [StructField("event_date", DateType())]
 )
 DETAIL_ORDER = ["event_date", *RECORD_KEY]
+# The quarantine keeps the message key, which names the user of a payload that can't be read.
+QUARANTINE_SCHEMA = StructType([*REJECTED_RECORD_SCHEMA.fields, RECORD_SCHEMA["key"]])
 
 
 def run_side_by_side(tasks: list[Callable[[], None]]) -> None:
@@ -61,6 +63,7 @@ class EventTables:
     store: TableSet
     detail: Table
     quarantine: Table
+    erased: Table  # positions of records that were erased on request
     event_counts: CounterTable
     login_signup: CounterTable
     ledger: LedgerTable
@@ -71,7 +74,8 @@ class EventTables:
         return cls(
             store=store,
             detail=Table(store, "event_detail", DETAIL_TABLE_SCHEMA),
-            quarantine=Table(store, "event_quarantine", REJECTED_RECORD_SCHEMA),
+            quarantine=Table(store, "event_quarantine", QUARANTINE_SCHEMA),
+            erased=Table(store, "erased_records", StructType([RECORD_SCHEMA[c] for c in RECORD_KEY])),
             event_counts=CounterTable(spark, "event_count_day", EVENT_COUNT_SCHEMA, EVENT_COUNT_KEYS, within=store),
             login_signup=CounterTable(spark, "login_signup_day", LOGIN_SIGNUP_SCHEMA, LOGIN_SIGNUP_KEYS, within=store),
             ledger=LedgerTable(spark, "offset_ledger", within=store),
@@ -101,6 +105,10 @@ class EventTables:
         """The detail table with its 39 event columns."""
         return self.detail.read().select(*DETAIL_COLUMNS)
 
+    def rejected(self) -> DataFrame:
+        """The quarantined records with their payload and reason."""
+        return self.quarantine.read().select(*REJECTED_RECORD_SCHEMA.fieldNames())
+
     def merge_small_parts(self, at_least: int = 64) -> None:
         """Merge the small files that batches leave behind; readers and new batches go on meanwhile."""
         self.detail.merge_small_parts(DETAIL_ORDER, at_least)
@@ -134,8 +142,8 @@ def process_event_batch(
 ) -> None:
     """Decode ``records`` once and apply them to all tables as batch ``batch``.
 
-    Copies of records that the tables hold, and a batch that they hold, are left
-    out. ``counters`` can be switched off. With ``group`` the end positions are saved
+    Copies of records that the tables hold or held before an erasure, and a batch that
+    they hold, are left out. ``counters`` can be switched off. With ``group`` the end positions are saved
     in the ledger, at the moment at which all tables show the batch. A batch may come in
     several parts, which are then not ``whole``.
     """
@@ -144,11 +152,11 @@ def process_event_batch(
 
 def _apply_records(records: DataFrame, tables: EventTables, change: Change, counters: bool, group: str | None) -> None:
     spark = records.sparkSession
-    decoded = decode_distinct_records(records, with_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_distinct_records(records, carry=["key"], with_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
     kept = [decoded]
     try:
         found = _partitions(decoded)  # fills the cache, from which all writes read
-        new = without_stored(decoded, spans_of(found), tables.detail, tables.quarantine)
+        new = without_stored(decoded, spans_of(found), tables.detail, tables.quarantine, tables.erased)
         if new is not None:
             decoded = new.persist(StorageLevel.MEMORY_AND_DISK)
             kept.append(decoded)
@@ -158,7 +166,7 @@ def _apply_records(records: DataFrame, tables: EventTables, change: Change, coun
         spans = spans_of(found)
         n_accepted, n_rejected = sum(r.accepted for r in found), sum(r.rejected for r in found)
         accepted = decoded.where(F.col("reason").isNull()).select(*RECORD_KEY, *DETAIL_COLUMNS)
-        rejected = decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "payload", "reason")
+        rejected = decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
         writes = []
         if n_accepted:
             writes.append(lambda: tables.append_details(accepted, change, n_accepted, spans))

@@ -18,6 +18,9 @@ ROSTER_COLLEGE = "设计学院"
 # Field separator of the warehouse extracts.
 ROSTER_SEPARATOR = "\u0001"
 
+# Users whose events are to be erased.
+USERS_TO_ERASE = ("u8800000000000000001", "u100000007")
+
 # Topics and consumer groups of the two streams.
 EVENT_TOPIC = "app_events"
 EVENT_GROUP = "rt_counter"

@@ -10,7 +10,8 @@ from eventide.sinks.batch_table import BatchTable
 from eventide.sinks.counter_table import CounterTable
 from eventide.sinks.folded_counter import FoldedCounter
 from eventide.sinks.ledger_table import LedgerTable
+from eventide.sinks.mirror_table import MirrorTable
 from eventide.sinks.snapshot_table import SnapshotTable
 from eventide.sinks.table_set import Change, Table, TableSet
 
-__all__ = ["BatchTable", "Change", "CounterTable", "FoldedCounter", "LedgerTable", "SnapshotTable", "Table", "TableSet"]
+__all__ = ["BatchTable", "Change", "CounterTable", "FoldedCounter", "LedgerTable", "MirrorTable", "SnapshotTable", "Table", "TableSet"]
