@@ -66,7 +66,8 @@ def build_index(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
         if ids:
             yield shard(ids, found)
 
-    return docs.select("doc_id", "text").mapInPandas(build, INDEX)
+    # Ids come as text: pandas would round large ones beside a null.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(build, INDEX)
 
 
 def find_phrase(postings: dict[int, np.ndarray], phrase: tuple[int, ...], slop: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,9 +3,13 @@
 A text is a sequence of units (words or bytes) and a window a fixed number of
 them. Each window is known by its anchor, the smallest hash of the shorter
 sequences in it, so equal windows have equal anchors and neighbouring windows
-mostly the same. Only anchors found in several documents are followed up: the
-stretches of text around them meet in one place, where a resolver finds which
-windows are really equal and in which document each occurs first.
+mostly the same; windows in a row with one anchor are a run.
+
+Repeats are settled from the largest down. A text that an earlier document has
+repeats it whole. Of the other texts, a run that an earlier document has too repeats
+it whole. Where documents have different runs around one anchor, the first holder
+of each run sends it to one place, where a resolver finds which windows are really
+equal and in which document each occurs first.
 """
 
 from __future__ import annotations
@@ -13,10 +17,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.storage import stored
@@ -48,6 +53,15 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return out ^ (out >> np.uint64(29))
 
 
+class Runs(NamedTuple):
+    """Runs of a text: anchor, hash of the units in it, first window, and last window plus one."""
+
+    anchor: np.ndarray
+    digest: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
 @dataclass(frozen=True)
 class Units:
     """How texts are cut: into words, or else bytes. ``anchor`` units are hashed together."""
@@ -55,7 +69,7 @@ class Units:
     words: bool
     window: int = 50
     anchor: int = 20
-    split_above: int = 5_000  # documents that share an anchor, from which each window is followed up on its own
+    split_above: int = 5_000  # different runs around an anchor, from which each window is followed up on its own
 
     def cut(self, text: str | None) -> bytes | list[bytes]:
         raw = (text or "").encode("utf-8", "replace")
@@ -72,119 +86,158 @@ class Units:
         edges = np.flatnonzero(np.diff(np.concatenate(([True], SPACES[raw], [True])).astype(np.int8)))
         return run_hashes(values, edges[::2], edges[1::2])
 
-    def runs(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Anchors of a text's windows: anchor, first and last window plus one of each run; and the unit hashes."""
+    def runs(self, text: str | None) -> tuple[Runs, np.ndarray]:
+        """The runs of a text, and its unit hashes."""
         units = self.hashes(text)
         windows = len(units) - self.window + 1
         if windows <= 0:
-            none = np.empty(0, np.int64)
-            return none, none, none, units
+            return Runs(*[np.empty(0, np.int64)] * 4), units
         starts = np.arange(len(units) - self.anchor + 1)
         least, width = run_hashes(units, starts, starts + self.anchor), 1
         while width < self.window - self.anchor + 1:
             step = min(width, self.window - self.anchor + 1 - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
         first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
-        return least[first].view(np.int64), first, np.append(first[1:], windows), units
+        last = np.append(first[1:], windows)
+        return Runs(least[first].view(np.int64), run_hashes(units, first, last + self.window - 1).view(np.int64), first, last), units
 
 
-#: Gets pieces (units joined, whose windows all share an anchor) with the first document of each, in ascending order of
-#: the documents, and gives the first document of every window of every piece.
+#: Gets pieces (runs, units joined) with the document of each, in ascending order of the documents, and gives the first
+#: document of every window of every piece.
 Resolver = Callable[[list[bytes], np.ndarray], list[np.ndarray]]
 
 
-def shared_anchors(docs: DataFrame, units: Units) -> DataFrame:
-    """doc_id and its anchors that other documents have too; those of very many documents are in ``common``."""
+def shared_runs(docs: DataFrame, units: Units) -> DataFrame:
+    """doc_id and, as lists of digests, its runs whose anchors other documents have too.
+
+    ``whole`` are runs that an earlier document has; ``asked`` are first of their kind, but
+    there are others around the anchor. Those with very many others are in ``common``.
+    """
 
     def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for at in range(0, len(part), 200):
-                own = [np.unique(units.runs(t)[0]) for t in part["text"].iloc[at : at + 200]]
-                yield pd.DataFrame({"anchor": np.concatenate(own), "doc_id": np.repeat(part["doc_id"].to_numpy()[at : at + 200], [len(o) for o in own])})
-
-    # Counted and joined where one shuffle puts them; counting doc_id keeps both columns, so that Spark shares it.
-    anchors = docs.mapInPandas(find, "anchor long, doc_id long").repartition("anchor")
-    repeated = anchors.groupBy("anchor").agg(F.count("doc_id").alias("count")).where("count > 1")
-    found = anchors.join(repeated.hint("shuffle_hash"), "anchor").groupBy("doc_id")
-    common = F.col("count") > units.split_above
-    return found.agg(F.collect_list(F.when(~common, F.col("anchor"))).alias("anchors"), F.collect_list(F.when(common, F.col("anchor"))).alias("common"))
-
-
-def first_documents(docs: DataFrame, units: Units, resolve: Resolver, batch_units: int) -> DataFrame:
-    """doc_id and ``found``: stretches of shared windows as (start, owners).
-
-    ``owners`` packs the first document of each window from ``start`` on as
-    64-bit numbers. Documents are told apart by doc_id, which may not be null.
+                ids, anchors, digests = part["doc_id"].to_numpy()[at : at + 200], [], []
+                for text in part["text"].iloc[at : at + 200]:
+                    runs, _ = units.runs(text)
+                    digest, once = np.unique(runs.digest, return_index=True)
+                    anchors.append(runs.anchor[once])
+                    digests.append(digest)
+                yield pd.DataFrame({"anchor": np.concatenate(anchors), "digest": np.concatenate(digests), "doc_id": np.repeat(ids, [len(d) for d in digests])})
+
+    anchor, kind = Window.partitionBy("anchor"), Window.partitionBy("anchor", "digest")
+    runs = (
+        docs.mapInPandas(find, "anchor long, digest long, doc_id long")
+        .repartition("anchor")  # serves both windows
+        .withColumn("new", F.min("doc_id").over(kind) == F.col("doc_id"))
+        .select("doc_id", "digest", "new", (F.min("doc_id").over(anchor) < F.max("doc_id").over(anchor)).alias("shared"), F.count_if("new").over(anchor).alias("kinds"))
+        .where(F.col("shared") & (~F.col("new") | (F.col("kinds") > 1)))
+    )
+    rare = F.col("kinds") <= units.split_above
+    cases = {"whole": ~F.col("new"), "asked": F.col("new") & rare, "common": F.col("new") & ~rare}
+    return runs.groupBy("doc_id").agg(*[F.collect_list(F.when(case, F.col("digest"))).alias(name) for name, case in cases.items()])
+
+
+def repeated_windows(docs: DataFrame, marked: DataFrame, units: Units, resolve: Resolver, batch_units: int) -> DataFrame:
+    """doc_id and ``found``: for runs that were asked about, which windows an earlier document has.
+
+    Each is (run, at, repeated): the run's digest, a place in it, and a byte per window from there on.
     """
-    marked = stored(shared_anchors(docs, units), "anchors").withColumnRenamed("doc_id", "id")
+    columns = ["anchor", "digest", "doc_id", "run", "at", "piece"]
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns, out = ["anchor", "doc_id", "start", "piece"], []
         for part in parts:
-            for doc_id, text, anchors, common in part[["doc_id", "text", "anchors", "common"]].itertuples(index=False):
-                own, first, last, hashes = units.runs(text)
+            out = []
+            for doc_id, text, asked, common in part[["doc_id", "text", "asked", "common"]].itertuples(index=False):
+                runs, hashes = units.runs(text)
                 sequence = units.cut(text)
-                at = np.flatnonzero(np.isin(own, anchors))
-                rows = list(zip(own[at].tolist(), first[at].tolist(), last[at].tolist()))
-                for k in np.flatnonzero(np.isin(own, common)) if len(common) else ():
-                    single = np.arange(first[k], last[k])
-                    keys = run_hashes(hashes[first[k] : last[k] + units.window - 1], single - first[k], single - first[k] + units.window)
-                    rows += zip(keys.view(np.int64).tolist(), single.tolist(), (single + 1).tolist())
-                out += [(anchor, doc_id, a, units.join(sequence[a : b + units.window - 1])) for anchor, a, b in rows]
+                digests, once = np.unique(runs.digest, return_index=True)
+                for k in once[np.isin(digests, asked)].tolist():
+                    piece = units.join(sequence[runs.first[k] : runs.last[k] + units.window - 1])
+                    out.append((runs.anchor[k], runs.digest[k], doc_id, runs.digest[k], 0, piece))
+                for k in once[np.isin(digests, common)].tolist() if len(common) else ():
+                    starts = np.arange(runs.first[k], runs.last[k])
+                    keys = run_hashes(hashes[starts[0] : starts[-1] + units.window], starts - starts[0], starts - starts[0] + units.window)
+                    out += [(key, runs.anchor[k], doc_id, runs.digest[k], at, None) for at, key in enumerate(keys.view(np.int64).tolist())]
                 if len(out) >= 20_000:
                     yield pd.DataFrame(out, columns=columns)
                     out = []
-        yield pd.DataFrame(out, columns=columns)
-
-    joined = docs.join(marked.hint("shuffle_hash"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "anchors", "common")
-    pieces = joined.mapInPandas(cut, "anchor long, doc_id long, start int, piece binary").withColumn("digest", F.xxhash64("piece"))
-    distinct = pieces.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.first("piece").alias("piece"))
+            yield pd.DataFrame(out, columns=columns)
 
     def settle(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for part in parts:
-            waiting.append(part)
-            size += sum(map(len, part["piece"])) // (6 if units.words else 1)
+            single = part["piece"].isna()
+            again = part[single & (part["first"] < part["doc_id"])]
+            yield again[["doc_id", "run", "at"]].assign(repeated=b"\1")
+            waiting.append(part[~single])
+            size += sum(map(len, waiting[-1]["piece"])) // (6 if units.words else 1)
             if size >= batch_units:
                 rows = pd.concat(waiting)
                 whole = int(np.searchsorted(rows["anchor"], rows["anchor"].iloc[-1]))  # the last anchor may go on
                 if whole:
-                    yield owners(rows.iloc[:whole])
+                    yield compared(rows.iloc[:whole])
                 waiting, size = [rows.iloc[whole:]], 0
-        if waiting:
-            yield owners(pd.concat(waiting))
-
-    def owners(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("first", kind="stable")
-        found = resolve(list(rows["piece"]), rows["first"].to_numpy())
-        return pd.DataFrame({"anchor": rows["anchor"], "digest": rows["digest"], "owners": [f.astype("<i8").tobytes() for f in found]})
-
-    settled = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(settle, "anchor long, digest long, owners binary")
-    return pieces.drop("piece").join(settled, ["anchor", "digest"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "owners")).alias("found"))
-
-
-def repeated_units(doc_id: int, n: int, found: list | None, window: int) -> np.ndarray:
-    """Which of a document's ``n`` units are in a window that occurs in an earlier document."""
-    change = np.zeros(n + 1, np.int64)
+        if sum(map(len, waiting)):
+            yield compared(pd.concat(waiting))
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("doc_id", kind="stable")
+        ids = rows["doc_id"].to_numpy()
+        owners = resolve(list(rows["piece"]), ids)
+        rows = rows[["doc_id", "run", "at"]].assign(repeated=[(own < doc_id).tobytes() for own, doc_id in zip(owners, ids)])
+        return rows[[b"\1" in r for r in rows["repeated"]]]
+
+    marked = marked.where("size(asked) + size(common) > 0").withColumnRenamed("doc_id", "id")
+    joined = docs.join(marked, F.col("doc_id") == F.col("id")).select("doc_id", "text", "asked", "common")
+    pieces = joined.mapInPandas(cut, "anchor long, digest long, doc_id long, run long, at int, piece binary").repartition("anchor")
+    in_order = pieces.withColumn("first", F.min("doc_id").over(Window.partitionBy("anchor", "digest"))).sortWithinPartitions("anchor")
+    found = in_order.mapInPandas(settle, "doc_id long, run long, at int, repeated binary")
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("run", "at", "repeated")).alias("found"))
+
+
+def repeated_units(text: str | None, n: int, whole: list | None, found: list | None, units: Units) -> np.ndarray:
+    """Which of a text's ``n`` units are in a window that occurs in an earlier document."""
+    if whole is None and found is None:
+        return np.zeros(n, bool)
+    runs, _ = units.runs(text)
+    windows = np.repeat(np.isin(runs.digest, [] if whole is None else whole), runs.last - runs.first)
+    order = np.argsort(runs.digest, kind="stable")
     for place in found if found is not None else ():
-        starts = place["start"] + np.flatnonzero(np.frombuffer(place["owners"], "<i8") < doc_id)
-        np.add.at(change, starts, 1)
-        np.add.at(change, starts + window, -1)
+        repeated = np.frombuffer(place["repeated"], bool)
+        a, b = (np.searchsorted(runs.digest, place["run"], side, sorter=order) for side in ("left", "right"))
+        for k in order[a:b]:
+            at = runs.first[k] + place["at"]
+            windows[at : at + len(repeated)] |= repeated
+    change = np.zeros(n + 1, np.int64)
+    starts = np.flatnonzero(windows)
+    change[starts] += 1
+    change[starts + units.window] -= 1
     return np.cumsum(change[:-1]) > 0
 
 
 def with_repeats(docs: DataFrame, units: Units, resolve: Resolver, batch_units: int, report: Callable[[list, np.ndarray], dict], schema: str) -> DataFrame:
     """One row per document: doc_id and what ``report`` makes of its units and the mask of repeated ones."""
-    docs = docs.select("doc_id", "text")
-    found = first_documents(docs.where("doc_id is not null"), units, resolve, batch_units).withColumnRenamed("doc_id", "id")
+    docs = docs.select("doc_id", "text", F.sha2("text", 256).alias("text_digest"))
+    known = docs.where("doc_id is not null")
+    first = known.groupBy("text_digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    docs = docs.join(stored(first, "equal-texts"), "text_digest", "left")
+    docs = docs.select("doc_id", "text", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)).alias("copy"))
+    new = docs.where("doc_id is not null and not copy").select("doc_id", "text")
+    marked = stored(shared_runs(new, units), "shared-runs")
+    found = repeated_windows(new, marked, units, resolve, batch_units)
 
     def judge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             rows = []
-            for doc_id, text, places in part[["doc_id", "text", "found"]].itertuples(index=False):
+            for text, copy, whole, places in part[["text", "copy", "whole", "found"]].itertuples(index=False):
                 own = units.cut(text)
-                rows.append(report(own, repeated_units(doc_id, len(own), places, units.window)))
-            yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64")} | {k: [r[k] for r in rows] for k in rows[0]} if rows else {"doc_id": []})
-
-    joined = docs.join(found.hint("shuffle_hash"), F.col("doc_id") == F.col("id"), "left")
-    return joined.select("doc_id", "text", "found").mapInPandas(judge, f"doc_id long, {schema}")
+                repeated = np.full(len(own), len(own) >= units.window) if copy else repeated_units(text, len(own), whole, places, units)
+                rows.append(report(own, repeated))
+            yield pd.DataFrame({"doc_id": part["doc_id"]} | {k: [r[k] for r in rows] for k in rows[0]} if rows else {"doc_id": []})
+
+    # Ids pass through as text: pandas would round large ones beside a null.
+    marks = stored(marked.select("doc_id", "whole").join(found, "doc_id", "left"), "repeats").withColumnRenamed("doc_id", "id")
+    joined = docs.join(marks, F.col("doc_id") == F.col("id"), "left").select(F.col("doc_id").cast("string"), "text", "copy", "whole", "found")
+    judged = joined.mapInPandas(judge, f"doc_id string, {schema}")
+    return judged.withColumn("doc_id", F.col("doc_id").cast("long"))
