@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.llm.passages import Units, with_repeats
 from eventide.sources.tables import read_table
 
-BYTES = Units(words=False, split_above=20_000)
+BYTES = Units(words=False, anchor=30, split_above=20_000)
 SHARD_BYTES = 3_000_000
 
 
