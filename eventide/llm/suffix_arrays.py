@@ -1,10 +1,9 @@
 """Removal of byte passages that earlier documents contain, with suffix arrays.
 
-The suffix array of a shard of passages is built by induced sorting: suffixes are
-classed by whether they are smaller than the next one, the substrings between
-leftmost smaller suffixes are sorted recursively, and all other suffixes follow
-from them in linear passes. Common prefixes are computed in text order, where
-each is known from the one before unless the preceding bytes differ.
+The suffix array of a shard of passages is built by doubling: suffixes are sorted
+by their first symbols, then by the ranks of their beginnings and of what follows
+these, until as many symbols count as a window has. Neighbours in it that have a
+whole window in common hold the same string.
 """
 
 from __future__ import annotations
@@ -17,118 +16,72 @@ from eventide.llm.passages import Units, with_repeats
 from eventide.sources.tables import read_table
 
 BYTES = Units(words=False, split_above=20_000)
-SHARD_BYTES = 3_000_000
+SHARD_BYTES = 400_000
 
 
-class _Buckets:
-    """Free places for suffixes by their first symbol, filled from one end."""
+def packed(text: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """For every place of ``text`` (small numbers from 0) a number that holds the symbols from there on.
 
-    def __init__(self, edges: np.ndarray, step: int, n: int) -> None:
-        self.free, self.step, self.array = edges.copy(), step, np.full(n, -1, np.int32)
-
-    def put(self, suffixes: np.ndarray, symbols: np.ndarray) -> None:
-        order = np.argsort(symbols, kind="stable")
-        symbols = symbols[order]
-        first = np.flatnonzero(np.concatenate(([True], symbols[1:] != symbols[:-1])))
-        counts = np.diff(np.append(first, len(symbols)))
-        rank = np.arange(len(symbols)) - np.repeat(first, counts)
-        self.array[self.free[symbols] + self.step * rank] = suffixes[order]
-        self.free[symbols[first]] += self.step * counts
-
-
-def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Order of all suffixes that follows from the order of the leftmost smaller ones."""
-    n = len(text)
-
-    def before(suffixes: np.ndarray, kind: bool) -> tuple[np.ndarray, np.ndarray]:
-        found = suffixes[suffixes > 0] - 1
-        found = found[smaller[found] == kind]
-        return found, text[found]
-
-    seed_symbols = text[seeds]
-    seed_edges = np.searchsorted(seed_symbols, np.arange(len(edges)))
-    larger = _Buckets(edges[:-1], 1, n)
-    larger.put(np.array([n - 1], np.int32), text[n - 1 :])
-    for c in np.flatnonzero(np.diff(edges)):
-        done = edges[c]
-        while done < larger.free[c]:
-            wave, done = larger.array[done : larger.free[c]], larger.free[c]
-            larger.put(*found) if len((found := before(wave, False))[0]) else None
-        own = seeds[seed_edges[c] : seed_edges[c + 1]]
-        larger.put(*found) if len(own) and len((found := before(own, False))[0]) else None
-    lesser = _Buckets(edges[1:] - 1, -1, n)
-    for c in np.flatnonzero(np.diff(edges))[::-1]:
-        done = edges[c + 1] - 1
-        while done > lesser.free[c]:
-            wave, done = lesser.array[lesser.free[c] + 1 : done + 1][::-1], lesser.free[c]
-            lesser.put(*found) if len((found := before(wave, True))[0]) else None
-        own = larger.array[edges[c] : larger.free[c]][::-1]
-        lesser.put(*found) if len(own) and len((found := before(own, True))[0]) else None
-    return np.where(larger.array >= 0, larger.array, lesser.array)
-
-
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes of ``text`` (small numbers from 0) in ascending order; a prefix comes first."""
-    n = len(text)
-    if n < 3:
-        return np.array(sorted(range(n), key=lambda k: text[k:].tolist()), np.int32)
-    edges = np.concatenate(([0], np.cumsum(np.bincount(text))))
-    differs = np.flatnonzero(text[1:] != text[:-1])
-    smaller = np.zeros(n, bool)  # whether a suffix is smaller than the next one
-    run_ends = np.diff(np.concatenate(([-1], differs)))
-    smaller[: differs[-1] + 1 if len(differs) else 0] = np.repeat(text[differs] < text[differs + 1], run_ends)
-    leftmost = (np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1).astype(np.int32)
-    if len(leftmost) < 2:
-        return _induce(text, smaller, leftmost, edges)
-
-    seeds = leftmost[np.argsort(text[leftmost], kind="stable")]
-    is_leftmost = np.zeros(n, bool)
-    is_leftmost[leftmost] = True
-    order = _induce(text, smaller, seeds, edges)
-    order = order[is_leftmost[order]]
-    ends = np.full(n, n, np.int32)
-    ends[leftmost[:-1]] = leftmost[1:] + 1
-    lengths = ends[order] - order
-    same = np.concatenate(([False], (lengths[1:] == lengths[:-1]) & (ends[order[1:]] < n) & (ends[order[:-1]] < n)))
-    active, k = np.flatnonzero(same), 0
-    while len(active):
-        equal = text[order[active] + k] == text[order[active - 1] + k]
-        same[active[~equal]] = False
-        k += 1
-        active = active[equal & (lengths[active] > k)]
-    names = np.empty(n, np.int64)
-    names[order] = np.cumsum(~same) - 1
-    names = names[leftmost]
-    if same.any():  # equal substrings: sort the suffixes of their names, each written as two digits
-        base = int(np.sqrt(names.max())) + 1
-        digits = np.stack([names // base, names % base], axis=1).ravel()
-        sub = suffix_array(digits)
-        order = leftmost[sub[sub % 2 == 0] // 2]
-    return _induce(text, smaller, order, edges)
-
-
-def common_prefixes(text: np.ndarray, suffixes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """In text order, the length that each suffix has in common with the one sorted before it.
-
-    Nothing is compared beyond ``ends``, the end of the passage that a suffix starts in.
+    Also how many symbols it holds, and the bits of each. The end comes before any symbol.
+    """
+    n, bits = len(text), int(text.max() + 1).bit_length()
+    width = 63 // bits
+    symbols = np.zeros(n + width, np.int64)
+    symbols[:n] = text
+    symbols[:n] += 1
+    words = symbols[:n].copy()
+    for k in range(1, width):
+        words <<= bits
+        words |= symbols[k : k + n]
+    return words, width, bits
+
+
+def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Starts of all suffixes of ``text`` (small numbers from 0) in ascending order; a prefix comes first.
+
+    With ``depth``, suffixes that have so many symbols in common may come in any order.
     """
     n = len(text)
-    previous = np.full(n, -1, np.int64)
-    previous[suffixes[1:]] = suffixes[:-1]
-    known = np.zeros(n, bool)  # one less than for the suffix before
-    known[1:] = (previous[:-1] >= 0) & (previous[1:] == previous[:-1] + 1) & (text[:-1] == text[previous[:-1]]) & (np.arange(n - 1) < ends[:-1])
-    lengths = np.zeros(n, np.int64)
-    own = np.flatnonzero(~known & (previous >= 0))
-    active, k = own, 0
+    depth = n if depth is None else depth
+    keys, known, _ = packed(text)
+    while True:
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.concatenate(([True], keys[1:] != keys[:-1]))
+        if known >= depth or new.all():
+            return order
+        ranks = np.empty(n, np.int64)
+        ranks[order] = np.cumsum(new)
+        step = min(known, depth - known)
+        keys = ranks * (n + 1)
+        keys[: n - step] += ranks[step:]
+        known += step
+
+
+def common_prefixes(text: np.ndarray, suffixes: np.ndarray, ends: np.ndarray, most: int | None = None) -> np.ndarray:
+    """In text order, the length that each of the sorted suffixes has in common with the one before it.
+
+    Nothing counts beyond ``ends``, the end of the passage that a suffix starts in, nor
+    beyond ``most`` symbols.
+    """
+    words, width, bits = packed(text)
+    one, other = suffixes[1:], suffixes[:-1]
+    limit = np.minimum(ends[one] - one, ends[other] - other)
+    if most is not None:
+        limit = np.minimum(limit, most)
+    found, active, k = limit.copy(), np.flatnonzero(limit > 0), 0
     while len(active):
-        other = previous[active]
-        equal = (active + k < ends[active]) & (other + k < ends[other])
-        active, other = active[equal], other[equal]
-        active = active[text[active + k] == text[other + k]]
-        k += 1
-        lengths[active] = k
-    start = np.maximum.accumulate(np.where(known, 0, np.arange(n)))
-    return np.maximum(lengths[start] - (np.arange(n) - start), 0)
+        differ = words[one[active] + k] ^ words[other[active] + k]
+        apart = differ != 0
+        differ = differ[apart]
+        equal = sum((differ >> (bits * place) == 0).astype(np.int64) for place in range(width))
+        found[active[apart]] = np.minimum(k + equal, limit[active[apart]])
+        k += width
+        active = active[~apart]
+        active = active[limit[active] > k]
+    lengths = np.zeros(len(text), np.int64)
+    lengths[one] = found
+    return lengths
 
 
 def resolve_bytes(pieces: list[bytes], first: np.ndarray) -> list[np.ndarray]:
@@ -136,12 +89,16 @@ def resolve_bytes(pieces: list[bytes], first: np.ndarray) -> list[np.ndarray]:
     text = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int16) + 1
     ends = np.cumsum(sizes) - 1
     text[ends] = 0
-    suffixes = suffix_array(text)
-    shared = common_prefixes(text, suffixes, np.repeat(ends, sizes))[suffixes] >= BYTES.window
+    starts = np.ones(len(text), bool)  # of whole windows
+    for back in range(BYTES.window):
+        starts[ends - back] = False
+    suffixes = suffix_array(text, BYTES.window)
+    suffixes = suffixes[starts[suffixes]]
+    shared = common_prefixes(text, suffixes, np.repeat(ends, sizes), BYTES.window)[suffixes] >= BYTES.window
     groups = np.flatnonzero(~shared)
     owners = np.empty(len(text), np.int64)
     least = np.minimum.reduceat(np.repeat(first, sizes)[suffixes], groups)
-    owners[suffixes] = np.repeat(least, np.diff(np.append(groups, len(text))))
+    owners[suffixes] = np.repeat(least, np.diff(np.append(groups, len(suffixes))))
     return [owners[end + 1 - size : end + 1 - BYTES.window] for end, size in zip(ends, sizes)]
 
 

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from repeats import repeated
 
 from eventide.llm import suffix_arrays
+from eventide.llm.passages import copied_documents
 from eventide.llm.suffix_arrays import common_prefixes, document_byte_repeats, remove_repeated_bytes, suffix_array
 
 
@@ -30,6 +32,26 @@ def test_suffix_array(symbols):
                 assert own[a : a + length] == own[b : b + length] and (a + length == len(own) or b + length == len(own) or own[a + length] != own[b + length])
 
 
+def test_memory_of_a_shard():
+    """As many made-up passages as are compared at once take little memory."""
+    letters = np.random.default_rng(1).integers(97, 100, (suffix_arrays.SHARD_BYTES // 80, 80), np.uint8)
+    pieces = [row.tobytes() for row in letters]
+    tracemalloc.start()
+    suffix_arrays.resolve_bytes(pieces, np.arange(len(pieces)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+
+
+def test_copies_among_rows_that_share_an_id(spark):
+    """Made-up texts: the second document has a copy and a text of its own."""
+    base, other = "ab c" * 30, "xyz " * 30
+    rows = [(1, base), (2, base), (2, other), (3, base), (3, base), (4, other), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in copied_documents(docs).collect()) == [3, 4]
+    assert sorted((r.doc_id, r.n_removed) for r in remove_repeated_bytes(docs).collect()) == [(1, 0), (2, 0), (2, 120), (3, 120), (3, 120), (4, 120), (5, 0)]
+
+
 def odd_rows():
     """Texts made up for the test: copies, edited copies, shared lines, repetition, zero bytes."""
     pick = random.Random(4)
