@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -125,6 +127,25 @@ def test_bounded_batches_respect_cap(spark, work_dir):
         assert sum(sizes) == 30 and max(sizes) <= cap and len(sizes) >= 30 // cap
 
 
+def test_parts_without_counters_go_side_by_side(spark, work_dir, monkeypatch):
+    from eventide.streaming import event_job
+
+    make_records(spark, _rows()).coalesce(1).write.parquet(f"{work_dir}/in")
+    tables = EventTables.at(spark, f"{work_dir}/out")
+    process, both = event_job.process_event_batch, threading.Barrier(2)
+    numbers = itertools.count()
+
+    def meeting(part, *args, **how):
+        if next(numbers) < 2:
+            both.wait(timeout=60)  # breaks if the second part only begins after the first
+        process(part, *args, **how)
+
+    monkeypatch.setattr(event_job, "process_event_batch", meeting)
+    stream = read_record_stream(spark, f"{work_dir}/in")
+    drain(start_event_job(stream, tables, f"{work_dir}/ck", available_now=True, counters=False, max_records=10))
+    assert tables.details().count() == _expected(spark)[2]
+
+
 def test_parts_of_a_batch(spark):
     """Made-up positions: dense, with gaps, and a record that is there many times."""
     rows = [(0, o, "v") for o in [*range(50), *range(1000, 9000, 700)]] + [(1, 5, "v")] * 40
