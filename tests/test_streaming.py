@@ -127,6 +127,15 @@ def test_bounded_batches_respect_cap(spark, work_dir):
         assert sum(sizes) == 30 and max(sizes) <= cap and len(sizes) >= 30 // cap
 
 
+def test_batches_of_a_large_file_are_noted_together(spark, work_dir):
+    make_records(spark, [(i % 2, i, "v") for i in range(200)]).coalesce(1).write.parquet(f"{work_dir}/in")
+    positions = position_table(spark, f"{work_dir}/positions")
+    drain(start_bounded_stream(read_record_stream(spark, f"{work_dir}/in"), positions, f"{work_dir}/ck", max_records=9))
+    batches = positions.read().select("batch", F.col("_metadata.file_path").alias("file")).groupBy("batch").agg(F.count("*").alias("n"), F.count_distinct("file").alias("files")).collect()
+    assert sum(b.n for b in batches) == 200 and max(b.n for b in batches) <= 9 and {b.files for b in batches} == {1}
+    assert positions.tables.version().number == 1
+
+
 def test_parts_without_counters_go_side_by_side(spark, work_dir, monkeypatch):
     from eventide.streaming import event_job
 
