@@ -8,7 +8,7 @@ have their whole text hashed.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.storage import numbered, stored
+from eventide.llm.storage import numbered, numbered_in, stored
 from eventide.sources.tables import read_table
 
 ASCII_SPACE = " \t\n\x0b\f\r"
@@ -46,7 +46,7 @@ def copies_by_row(rows: DataFrame, *carried: str) -> DataFrame:
         survivors = survivors.join(shared, key, "left_semi")
 
     hashed = stored(
-        rows.join(survivors.select("row").hint("shuffle_hash"), "row", "left_semi").select(
+        numbered_in(rows, survivors).select(
             "row",
             "doc_id",
             F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from eventide.llm.storage import numbered
 
 
 def test_stages(spark, data_root):
@@ -51,6 +52,21 @@ def test_documents_without_ids(spark, data_root, tmp_path):
     assert all(a[0] != b[0] or a[1] + a[2] == b[1] for a, b in zip(places, places[1:]))
 
 
+def test_texts_stay_where_they_are_read(spark):
+    """Most rows are wanted, and as plain numbers they would be too many to send to the texts."""
+    rows = numbered(spark.range(60_000).selectExpr("id AS doc_id", "concat('text ', id) AS text"))
+    wanted = rows.where("doc.doc_id % 3 > 0")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        found = corpus_pipeline.chosen(rows, wanted)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in found.collect()) == [k for k in range(60_000) if k % 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_repeated_rows(spark):
     rows = [(1, "a b c"), (1, "a b c"), (2, "d e f"), (2, "d e f"), (2, "d e f"), (3, "g h i")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
